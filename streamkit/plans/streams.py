@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from streamkit.operators.parse import parse_activities, parse_numbers, parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
-from streamkit.plans.activity import mapping, with_names
+from streamkit.plans import sqltext as q
+from streamkit.plans.activity import ACTIVITY_NAME_ENRICHMENT_SQL, mapping, with_names
+from streamkit.plans.pairs import GLOBAL_COUNT_WINDOW_SUM_SQL, KEYED_COUNT_WINDOW_SUM_SQL
 from streamkit.session import fresh_dir, ship_package
 from streamkit.sources.kafka import decode_messages
 from streamkit.sources.tables import table_path
@@ -296,3 +298,67 @@ def live_arrival_session_close(
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(run.out)
+
+
+# --- reference SQL (DuckDB) for the final results ---------------------------------------------------
+
+WORD_RUNNING_COUNT_SQL = f"""
+WITH {q.WORD_TOKENS}
+SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, pos ROWS UNBOUNDED PRECEDING) AS total
+FROM word_tokens
+"""
+
+STATEFUL_WORD_RUNNING_COUNT_SQL = f"""
+WITH {q.WORD_TOKENS}
+SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, pos ROWS UNBOUNDED PRECEDING) AS count
+FROM word_tokens
+"""
+
+KEY_TOTALS_STREAM_LATEST_SQL = f"""
+WITH {q.TIMED_VALID}
+SELECT key, CAST(sum(n) AS BIGINT) AS total, count(*) AS records FROM timed_valid GROUP BY key
+"""
+
+WORD_COUNT_STREAM_LATEST_SQL = f"""
+WITH {q.WORD_TOKENS}
+SELECT word, count(*) AS count FROM word_tokens GROUP BY word
+"""
+
+RESUMABLE_LINE_COUNT_SQL = """
+SELECT value AS line, count(*) AS count
+FROM (SELECT DISTINCT line_id, value FROM word_lines) WHERE NOT starts_with(value, 'halt') GROUP BY 1
+"""
+
+KAFKA_RESUMABLE_WORD_COUNT_SQL = f"""
+WITH decoded AS (SELECT try(decode(value)) AS txt FROM activity_messages)
+SELECT word, count(*) AS count FROM (SELECT unnest({q.split('txt', ' ')}) AS word FROM decoded WHERE txt IS NOT NULL)
+GROUP BY word
+"""
+
+GLOBAL_COUNT_WINDOW_STREAM_SQL = GLOBAL_COUNT_WINDOW_SUM_SQL
+
+KEYED_COUNT_WINDOW_STREAM_SQL = KEYED_COUNT_WINDOW_SUM_SQL.replace(
+    ", min(line_id) AS first_line_id, max(line_id) AS last_line_id", ""
+)
+
+PARSED_LINES_STREAM_SINK_SQL = f"""
+WITH {q.TIMED_VALID}
+SELECT line_id, t AS epoch_ms, key, n AS value FROM timed_valid
+"""
+
+KAFKA_ACTIVITY_PARQUET_SINK_SQL = f"""
+WITH parts AS (
+  SELECT "partition", "offset", "timestamp", {q.split('txt', ',')} AS f
+  FROM (SELECT *, try(decode(value)) AS txt FROM activity_messages) WHERE txt IS NOT NULL
+), current AS (
+  SELECT id, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn FROM (SELECT DISTINCT * FROM activity_mapping)
+  ) WHERE rn = 1
+)
+SELECT p."partition", p."offset", p."timestamp", f[1] AS user_id, f[2] AS act_id, c.name AS act_name, f[3] AS act_time
+FROM parts p LEFT JOIN current c ON p.f[2] = c.id
+WHERE len(f) >= 3
+"""
+
+ACTIVITY_NAME_ENRICHMENT_STREAM_SQL = ACTIVITY_NAME_ENRICHMENT_SQL
+
