@@ -61,6 +61,17 @@ def range_of(c: Column, bounds: Sequence, lo: int = 0, hi: int | None = None) ->
     return F.when(c < F.lit(bounds[mid]), range_of(c, bounds, lo, mid)).otherwise(range_of(c, bounds, mid + 1, hi))
 
 
+def source_bounds(source: DataFrame, order: Column | str, ranges: int | None = None) -> list:
+    """Cut points taken from a cheap source of the order values.
+
+    Cut points only decide how rows are spread over tasks, never the result,
+    so they can come from the raw table's order column (one narrow scan)
+    instead of the parsed and de-duplicated rows the operator works on.
+    """
+    col = F.col(order) if isinstance(order, str) else order
+    return range_bounds(source.select(col.alias("_order")), "_order", ranges or default_ranges(source))
+
+
 def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None, bounds: Sequence | None = None) -> DataFrame:
     """Add the order-range column ``_range``."""
     if bounds is None:
@@ -168,6 +179,7 @@ def sessionize(
     *,
     name: str = "session",
     ranges: int | None = None,
+    bounds: Sequence | None = None,
 ) -> DataFrame:
     """Number the sessions of each key; a session breaks where the time gap
     to the previous row is strictly more than ``gap``.
@@ -181,7 +193,7 @@ def sessionize(
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
-    ranged = with_ranges(df, time_col, ranges).repartition(*keys, RANGE)
+    ranged = with_ranges(df, time_col, ranges, bounds).repartition(*keys, RANGE)
     w = Window.partitionBy(*keys, RANGE).orderBy(*order)
     prev = F.lag(F.col(time_col)).over(w)
     local = ranged.withColumn("_prev", prev).withColumn(

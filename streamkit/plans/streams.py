@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +76,8 @@ def word_running_count(spark: SparkSession, base: str) -> DataFrame:
 def _count_step(key: tuple, rows, state):
     """Per-word state: the number of occurrences so far."""
     seen = state[0] if state else 0
-    res = rows[["line_id", "pos", "word"]].copy()
-    res["count"] = range(seen + 1, seen + len(rows) + 1)
+    res = pd.DataFrame({c: rows[c].to_numpy() for c in ("line_id", "pos", "word")})
+    res["count"] = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
     return res, (seen + len(rows),)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamkit.operators.ordered import running
+from streamkit.operators.ordered import running, source_bounds
 
 CUT = T.StructType(
     [
@@ -50,7 +50,7 @@ def cut_at_breaks(data: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"pieces": pieces, "starts": starts})
 
 
-def chunk_pieces(chunks: DataFrame, shard: str = "shard", seq: str = "seq", data: str = "data") -> DataFrame:
+def chunk_pieces(chunks: DataFrame, shard: str = "shard", seq: str = "seq", data: str = "data", bounds=None) -> DataFrame:
     """One row per piece: ``shard, seq, idx, last_idx, piece, start, line_no``.
 
     ``start`` is the piece's byte offset in the file and ``line_no`` the
@@ -69,6 +69,7 @@ def chunk_pieces(chunks: DataFrame, shard: str = "shard", seq: str = "seq", data
         ["seq"],
         [("bytes_before", "sum", F.col("len")), ("breaks_before", "sum", F.col("breaks"))],
         exclusive=True,
+        bounds=bounds,
     )
     exploded = placed.select(
         "shard",
@@ -95,12 +96,14 @@ def line_text(raw: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\r\\z", "")
 
 
-def complete_lines(chunks: DataFrame, shard: str = "shard", seq: str = "seq", data: str = "data") -> DataFrame:
+def complete_lines(chunks: DataFrame, shard: str = "shard", seq: str = "seq", data: str = "data", bounds=None) -> DataFrame:
     """One row per complete line: ``shard, offset, value, end``.
 
     ``end`` is the byte position just after the line's ``\\n``.
     """
-    pieces = chunk_pieces(chunks, shard, seq, data)
+    if bounds is None:
+        bounds = source_bounds(chunks, seq)
+    pieces = chunk_pieces(chunks, shard, seq, data, bounds)
     inner = pieces.filter((F.col("idx") > 0) & (F.col("idx") < F.col("last_idx"))).select(
         "shard",
         F.col("start").alias("offset"),
