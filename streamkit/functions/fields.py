@@ -41,10 +41,40 @@ def split_fields(value: Column | str, sep: str) -> Column:
 
 
 def field(fields: Column, i: int) -> Column:
-    """The ``i``-th field (0-based) or null when the line is shorter."""
+    """The ``i``-th field (0-based) of a split array, or null when shorter."""
     return F.get(fields, i)
 
 
+def trimmed(value: Column | str, sep: str) -> Column:
+    """The line without trailing separators (Java drops those empty fields)."""
+    return F.rtrim(_col(value), F.lit(sep))
+
+
+def has_fields(value: Column | str, sep: str, n: int) -> Column:
+    """True when the line splits into at least ``n`` fields (Java rule).
+
+    After trailing separators are removed, ``n`` fields need ``n - 1``
+    separators; an empty line is one field.  ``substring_index`` returns the
+    whole text exactly when it has fewer separators than asked for, so no
+    array is built and the check is cheap to evaluate more than once.
+    """
+    v = _col(value)
+    if n <= 0:
+        return F.lit(True)
+    s = trimmed(v, sep)
+    if n == 1:
+        return (v == "") | (s != "")
+    return F.substring_index(s, sep, n - 1) != s
+
+
+def nth_field(value: Column | str, sep: str, i: int) -> Column:
+    """Field ``i`` (0-based) of the line, assuming it has more than ``i``
+    fields (check with :func:`has_fields`).  No array is built."""
+    s = trimmed(value, sep)
+    head = F.substring_index(s, sep, i + 1)
+    return head if i == 0 else F.substring_index(head, sep, -1)
+
+
 def is_int32(text: Column) -> Column:
     """True when ``text`` is an integer literal within the 32-bit range."""
     return text.rlike(INT_PATTERN) & text.try_cast("int").isNotNull()

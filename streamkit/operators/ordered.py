@@ -114,6 +114,30 @@ def _combine(kind: str, local: Column, carried: Column) -> Column:
     return F.coalesce(carried, local)
 
 
+def _partitioned(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    ranges: int | None,
+    bounds: Sequence | None,
+    distinct_by: Sequence[str] | None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(tagged, ranged)``: rows with their order range, before and after
+    the one shuffle by ``(keys, range)``.
+
+    With ``distinct_by``, rows that share those columns are copies of one
+    record.  Copies always land in the same ``(keys, range)`` partition, so
+    they are dropped there, after the same shuffle, instead of in a shuffle
+    of their own.
+    """
+    tagged = with_ranges(df, order_col, ranges, bounds)
+    ranged = tagged.repartition(*keys, RANGE)
+    if distinct_by:
+        ranged = ranged.dropDuplicates([*keys, RANGE, *distinct_by])
+        tagged = tagged.dropDuplicates(list(distinct_by))
+    return tagged, ranged
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -123,6 +147,7 @@ def running(
     exclusive: bool = False,
     ranges: int | None = None,
     bounds: Sequence | None = None,
+    distinct_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running aggregates per key in ``order``, one output row per input row.
 
@@ -130,11 +155,13 @@ def running(
     or first.  ``exclusive`` leaves the current row out (rows strictly
     before).  ``order`` must be unique within a key and its first column must
     be orderable numerically; ``keys`` must not be null.  Sums and counts of
-    no rows are 0; max, min and first of no rows are null.
+    no rows are 0; max, min and first of no rows are null.  With
+    ``distinct_by``, rows sharing those columns count once (they must be
+    exact copies).
     """
     keys = list(keys)
     order = list(order)
-    ranged = with_ranges(df, order[0], ranges, bounds).repartition(*keys, RANGE)
+    tagged, ranged = _partitioned(df, keys, order[0], ranges, bounds, distinct_by)
     end = -1 if exclusive else Window.currentRow
     local_w = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
@@ -144,8 +171,10 @@ def running(
     local = ranged.select(
         "*", *[_local(kind, as_col(c)).over(local_w).alias(f"_local_{name}") for name, kind, c in aggs]
     )
-    # Per-range totals: aggregated straight off the (reused) range exchange.
-    totals = ranged.groupBy(*keys, RANGE).agg(
+    # Per-range totals are aggregated from the rows before the range shuffle:
+    # map-side partial aggregation shrinks them to one row per (key, range)
+    # and task before they move.
+    totals = tagged.groupBy(*keys, RANGE).agg(
         *[
             (_local(kind, as_col(c)) if kind != "first" else F.min_by(as_col(c), F.struct(*order))).alias(f"_total_{name}")
             for name, kind, c in aggs
@@ -180,6 +209,7 @@ def sessionize(
     name: str = "session",
     ranges: int | None = None,
     bounds: Sequence | None = None,
+    distinct_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number the sessions of each key; a session breaks where the time gap
     to the previous row is strictly more than ``gap``.
@@ -193,7 +223,7 @@ def sessionize(
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
-    ranged = with_ranges(df, time_col, ranges, bounds).repartition(*keys, RANGE)
+    _, ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
     w = Window.partitionBy(*keys, RANGE).orderBy(*order)
     prev = F.lag(F.col(time_col)).over(w)
     local = ranged.withColumn("_prev", prev).withColumn(

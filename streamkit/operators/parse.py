@@ -22,14 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.functions.fields import (
-    field,
-    is_decimal,
-    is_int32,
-    is_int64,
-    split_fields,
-    utf8_text,
-)
+from streamkit.functions.fields import has_fields, is_decimal, is_int32, is_int64, nth_field, utf8_text
 
 
 def _line(c: str | Column) -> Column:
@@ -41,25 +34,25 @@ def parse_timed(df: DataFrame, line: str | Column = "value", time_field: bool =
 
     With ``time_field=False`` field 0 is not checked (for jobs that use the
     arrival time instead); ``epoch_ms`` and ``event_time`` are then null.
+    Fields are cut with ``substring_index``, which stays cheap when the
+    optimizer copies the checks into a pushed-down filter.
     """
-    parts = split_fields(_line(line), ",")
-    f0, f1, f2 = field(parts, 0), field(parts, 1), field(parts, 2)
-    reason = F.when(F.size(parts) < 3, F.lit("fields"))
+    v = _line(line)
+    f0, f1, f2 = nth_field(v, ",", 0), nth_field(v, ",", 1), nth_field(v, ",", 2)
+    reason = F.when(~has_fields(v, ",", 3), F.lit("fields"))
     if time_field:
         reason = reason.when(~is_int64(f0), F.lit("time"))
     reason = reason.when(~is_int32(f2), F.lit("value"))
-    staged = df.withColumn("_parts", parts).withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    p = F.col("_parts")
-    epoch = F.when(ok, field(p, 0).try_cast("bigint")) if time_field else F.lit(None).cast("bigint")
-    return staged.select(
+    ok = reason.isNull()
+    epoch = F.when(ok, f0.try_cast("bigint")) if time_field else F.lit(None).cast("bigint")
+    return df.select(
         *df.columns,
         ok.alias("ok"),
-        "reason",
+        reason.alias("reason"),
         epoch.alias("epoch_ms"),
-        F.when(ok, field(p, 1)).alias("key"),
-        F.when(ok, field(p, 2).try_cast("int")).alias("n"),
-        F.when(ok, F.timestamp_millis(epoch)).alias("event_time") if time_field else F.lit(None).cast("timestamp").alias("event_time"),
+        F.when(ok, f1).alias("key"),
+        F.when(ok, f2.try_cast("int")).alias("n"),
+        F.timestamp_millis(epoch).alias("event_time") if time_field else F.lit(None).cast("timestamp").alias("event_time"),
     )
 
 
@@ -68,17 +61,16 @@ def parse_pairs(df: DataFrame, line: str | Column = "value") -> DataFrame:
 
     A tab is not a separator; a doubled space makes an empty field 1.
     """
-    parts = split_fields(_line(line), " ")
-    reason = F.when(F.size(parts) < 2, F.lit("fields")).when(~is_int32(field(parts, 1)), F.lit("value"))
-    staged = df.withColumn("_parts", parts).withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    p = F.col("_parts")
-    return staged.select(
+    v = _line(line)
+    f0, f1 = nth_field(v, " ", 0), nth_field(v, " ", 1)
+    reason = F.when(~has_fields(v, " ", 2), F.lit("fields")).when(~is_int32(f1), F.lit("value"))
+    ok = reason.isNull()
+    return df.select(
         *df.columns,
         ok.alias("ok"),
-        "reason",
-        F.when(ok, field(p, 0)).alias("key"),
-        F.when(ok, field(p, 1).try_cast("int")).alias("n"),
+        reason.alias("reason"),
+        F.when(ok, f0).alias("key"),
+        F.when(ok, f1.try_cast("int")).alias("n"),
     )
 
 
@@ -95,21 +87,17 @@ def parse_positions(df: DataFrame, line: str | Column = "value") -> DataFrame:
     The text forms keep the coordinates exactly as written (a geocoding
     request repeats them verbatim).  No range check is made.
     """
-    parts = split_fields(_line(line), ",")
-    staged = df.withColumn("_parts", parts)
-    p = F.col("_parts")
-    lat_t, lng_t = field(p, 1), field(p, 2)
-    ok = (F.size(p) >= 3) & is_decimal(lat_t) & is_decimal(lng_t)
-    staged = staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
-    good = F.col("ok")
-    return staged.select(
+    v = _line(line)
+    user, lat_t, lng_t = nth_field(v, ",", 0), nth_field(v, ",", 1), nth_field(v, ",", 2)
+    ok = F.coalesce(has_fields(v, ",", 3) & is_decimal(lat_t) & is_decimal(lng_t), F.lit(False))
+    return df.select(
         *df.columns,
-        "ok",
-        F.when(good, field(p, 0)).alias("user_id"),
-        F.when(good, lat_t.try_cast("double")).alias("lat"),
-        F.when(good, lng_t.try_cast("double")).alias("lng"),
-        F.when(good, lat_t).alias("lat_text"),
-        F.when(good, lng_t).alias("lng_text"),
+        ok.alias("ok"),
+        F.when(ok, user).alias("user_id"),
+        F.when(ok, lat_t.try_cast("double")).alias("lat"),
+        F.when(ok, lng_t.try_cast("double")).alias("lng"),
+        F.when(ok, lat_t).alias("lat_text"),
+        F.when(ok, lng_t).alias("lng_text"),
     )
 
 
@@ -120,16 +108,14 @@ def parse_activities(df: DataFrame, data: str | Column = "value") -> DataFrame:
     Fields are taken as written, untrimmed.
     """
     text = utf8_text(_line(data))
-    staged = df.withColumn("text", text).withColumn("_parts", split_fields(F.col("text"), ","))
-    p = F.col("_parts")
-    ok = F.col("text").isNotNull() & (F.size(p) >= 3)
-    staged = staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
-    good = F.col("ok")
+    staged = df.withColumn("text", text)
+    t = F.col("text")
+    ok = F.coalesce(t.isNotNull() & has_fields(t, ",", 3), F.lit(False))
     return staged.select(
         *df.columns,
-        "ok",
+        ok.alias("ok"),
         "text",
-        F.when(good, field(p, 0)).alias("user_id"),
-        F.when(good, field(p, 1)).alias("act_id"),
-        F.when(good, field(p, 2)).alias("act_time"),
+        F.when(ok, nth_field(t, ",", 0)).alias("user_id"),
+        F.when(ok, nth_field(t, ",", 1)).alias("act_id"),
+        F.when(ok, nth_field(t, ",", 2)).alias("act_time"),
     )
