@@ -90,18 +90,6 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(DECIMAL_PATTERN)
 
 
-def to_int32(text: Column) -> Column:
-    return F.when(is_int32(text), text.try_cast("int"))
-
-
-def to_int64(text: Column) -> Column:
-    return F.when(is_int64(text), text.try_cast("bigint"))
-
-
-def to_double(text: Column) -> Column:
-    return F.when(is_decimal(text), text.try_cast("double"))
-
-
 def utf8_text(data: Column | str) -> Column:
     """Decode bytes as UTF-8; null when the bytes are not valid UTF-8."""
     raw = _col(data).cast("string")
@@ -112,8 +100,3 @@ def is_utf8(data: Column | str) -> Column:
     """True for null or valid UTF-8 bytes."""
     d = _col(data)
     return d.isNull() | F.is_valid_utf8(d.cast("string"))
-
-
-def starts_with_marker(value: Column | str, marker: str) -> Column:
-    """Case-sensitive check that a line begins with ``marker``."""
-    return _col(value).startswith(marker)

@@ -50,19 +50,6 @@ def read_dimension(
     return spark.read.jdbc(url, table, properties=props)
 
 
-def hash_predicates(column: str, num_partitions: int) -> list[str]:
-    """WHERE clauses that split rows on a text column by a hash of it.
-
-    Uses only ``MOD`` and ``LENGTH`` so it runs on most databases; each row
-    matches exactly one clause.
-    """
-    return [
-        f"MOD(LENGTH({column}) + ASCII({column}), {num_partitions}) = {i}" if i else
-        f"(MOD(LENGTH({column}) + ASCII({column}), {num_partitions}) = 0 OR {column} IS NULL)"
-        for i in range(num_partitions)
-    ]
-
-
 def read_snapshot(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A stored Parquet copy of a dimension table, read in parallel file splits."""
     df = spark.read.parquet(path)

@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamkit.sources.files import read_lines
-
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of Parquet table ``name`` stored as ``<base>/<name>.parquet``.
@@ -132,8 +130,3 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines written by a text file sink."""
-    return read_lines(spark, path)

@@ -22,7 +22,6 @@ Usage::
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -132,8 +131,3 @@ class FileTailSource(DataSource):
 
     def streamReader(self, schema) -> FileTailReader:
         return FileTailReader(self.options)
-
-
-def offsets_json(sizes: dict[int, int]) -> str:
-    """An offset document (for inspection and tests)."""
-    return json.dumps({"files": {str(k): v for k, v in sizes.items()}})
