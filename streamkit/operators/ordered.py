@@ -253,3 +253,62 @@ def sessionize(
         F.when(F.col("_prev").isNull(), F.col("_first_break")).otherwise(F.col("_inner_break"))
     ).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(*df.columns, (F.col("_breaks_before") + running_breaks).alias(name))
+
+
+def session_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    gap: int,
+    value: str,
+    tiebreak: Sequence[str] = (),
+    *,
+    ranges: int | None = None,
+    bounds: Sequence | None = None,
+    distinct_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per key and session: ``first_time, last_time, total, records``.
+
+    A new session starts where the gap to the previous time is strictly
+    more than ``gap``.  The rows are shuffled and sorted once: each
+    ``(key, range)`` part cuts its rows into session fragments and sums them
+    in the same pass.  The fragment table is checkpointed to the shared
+    checkpoint folder, so the rows are not read again.  A fragment strictly
+    inside its part is a whole session; only the first and last fragment of
+    each part (at most two per part) can continue across a range border, and
+    those few are merged by the same gap rule.
+    """
+    from streamkit.session import work_dir
+
+    keys = list(keys)
+    order = [time_col, *tiebreak]
+    _, ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
+    w = Window.partitionBy(*keys, RANGE).orderBy(*order)
+    prev = F.lag(F.col(time_col)).over(w)
+    marked = ranged.withColumn("_break", F.when(prev.isNull() | (F.col(time_col) - prev > gap), 1).otherwise(0))
+    numbered = marked.withColumn("_frag", F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    frags = numbered.groupBy(*keys, RANGE, "_frag").agg(
+        F.min(time_col).alias("first_time"),
+        F.max(time_col).alias("last_time"),
+        F.sum(F.col(value).cast("bigint")).alias("total"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    frags = frags.withColumn("_last_frag", F.max("_frag").over(Window.partitionBy(*keys, RANGE)))
+    work_dir(df.sparkSession)
+    frags = frags.checkpoint(eager=True)
+    edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_last_frag"))
+    cols = [*keys, "first_time", "last_time", "total", "records"]
+    whole = frags.filter(~edge).select(*cols)
+    border = Window.partitionBy(*keys).orderBy(RANGE, "_frag")
+    before = F.lag("last_time").over(border)
+    edges = frags.filter(edge).withColumn(
+        "_start", F.when(before.isNull() | (F.col("first_time") - before > gap), 1).otherwise(0)
+    )
+    edges = edges.withColumn("_session", F.sum("_start").over(border.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = edges.groupBy(*keys, "_session").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("total").alias("total"),
+        F.sum("records").alias("records"),
+    )
+    return whole.unionByName(merged.select(*cols))

@@ -39,6 +39,10 @@ from streamkit.streaming.io import (
 from streamkit.streaming.state import keyed_count_windows, keyed_running_total, live_sessions, stateful_map
 
 MARKER = "halt"
+# Files read per micro-batch.  Per-key state steps hold a key's rows of one
+# micro-batch in one Python worker, so a hot key stays bounded only when
+# micro-batches are.
+MAX_FILES_PER_TRIGGER = 16
 
 
 class Run:
@@ -54,8 +58,12 @@ class Run:
         return f"{self.root}/{name}", f"{self.root}/checkpoint-{name}"
 
 
+def _source(spark: SparkSession, base: str, table: str) -> DataFrame:
+    return stream_table(spark, base, table, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
+
 def _records(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return dedup_records(stream_table(spark, base, table))
+    return dedup_records(_source(spark, base, table))
 
 
 def _space_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +140,7 @@ def resumable_line_count(spark: SparkSession, base: str) -> DataFrame:
 def kafka_resumable_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word counts over message values of the activity topic, resumable."""
     run = Run(spark, "kafka_resumable_word_count")
-    msgs = decode_messages(stream_table(spark, base, "activity_messages"))
+    msgs = decode_messages(_source(spark, base, "activity_messages"))
     q_path, q_check = run.side("quarantine")
     side = start_file_sink(msgs.filter(~F.col("decodable")).select("partition", "offset", "value"), q_path, q_check)
     words = tokenize(msgs.filter("decodable"), " ", line="value_text", token="word")
@@ -175,7 +183,7 @@ def parsed_lines_stream_sink(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _activity_stream(spark: SparkSession, base: str, run: Run) -> DataFrame:
-    parsed = parse_activities(stream_table(spark, base, "activity_messages"))
+    parsed = parse_activities(_source(spark, base, "activity_messages"))
     q_path, q_check = run.side("quarantine")
     await_done(start_file_sink(parsed.filter(~F.col("ok")).select("partition", "offset", "value"), q_path, q_check))
     return with_names(parsed.filter("ok"), mapping(spark, base))
@@ -208,7 +216,7 @@ def dimension_refresh_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Stream-to-table lookup that re-reads the stored dimension for every
     micro-batch, so rows added to it affect only later records."""
     run = Run(spark, "dimension_refresh_lookup")
-    parsed = parse_activities(stream_table(spark, base, "activity_messages")).filter("ok")
+    parsed = parse_activities(_source(spark, base, "activity_messages")).filter("ok")
     dim_path = table_path(base, "activity_mapping")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -224,7 +232,7 @@ def dimension_refresh_lookup(spark: SparkSession, base: str) -> DataFrame:
 # --- event-time streams ------------------------------------------------------------------------
 
 def _timed_event_stream(spark: SparkSession, base: str, delay: str) -> DataFrame:
-    parsed = parse_timed(stream_table(spark, base, "timed_lines")).filter("ok")
+    parsed = parse_timed(_source(spark, base, "timed_lines")).filter("ok")
     return parsed.withWatermark("event_time", delay).dropDuplicates(["line_id", "event_time"])
 
 

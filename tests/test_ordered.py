@@ -82,3 +82,33 @@ def test_sessions_match_gap_rule(spark, recs, ranges, gap):
     df = _frame(spark, recs)
     got = {r["id"]: (r["k"], r["session"]) for r in sessionize(df, ["k"], "t", gap, ["id"], ranges=ranges).collect()}
     assert got == _expected_sessions(recs, gap)
+
+
+def _expected_session_totals(recs, gap):
+    by_key = defaultdict(list)
+    for i, (k, v, t) in enumerate(recs):
+        by_key[k].append((t, i, v))
+    out = []
+    for k, items in by_key.items():
+        items.sort()
+        cur = None
+        for t, _, v in items:
+            if cur is None or t - cur[2] > gap:
+                if cur:
+                    out.append(tuple(cur))
+                cur = [k, t, t, v, 1]
+            else:
+                cur[2], cur[3], cur[4] = t, cur[3] + v, cur[4] + 1
+        out.append(tuple(cur))
+    return sorted(out)
+
+
+@SETTINGS
+@given(recs=records, ranges=st.integers(1, 9), gap=st.sampled_from([0, 5, 500, 5000]))
+def test_session_totals_match_gap_rule(spark, recs, ranges, gap):
+    from streamkit.operators.ordered import session_totals
+
+    df = _frame(spark, recs)
+    got = session_totals(df, ["k"], "t", gap, "v", ["id"], ranges=ranges)
+    result = sorted(tuple(r) for r in got.select("k", "first_time", "last_time", "total", "records").collect())
+    assert result == _expected_session_totals(recs, gap)
