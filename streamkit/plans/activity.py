@@ -132,7 +132,7 @@ def activity_counts_per_name_hourly(spark: SparkSession, base: str) -> DataFrame
     join moves one row per id and hour, not one per message.
     """
     parsed = parse_activities(messages(spark, base)).filter("ok")
-    per_id = parsed.groupBy("act_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    per_id = parsed.groupBy("act_id", F.window("timestamp", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
     named = with_names(per_id, mapping(spark, base))

@@ -22,6 +22,11 @@ CLIENT_TIMEOUT_MS = 3_000
 DEADLINE_MS = 1_000
 
 
+def utc_day(ts: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def position_records(spark: SparkSession, base: str, columns=("line_id", "value")) -> DataFrame:
     return parse_positions(read_records(spark, base, "position_lines", list(columns)))
 
@@ -122,7 +127,7 @@ def province_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     record.
     """
     valid = _valid_with_request(spark, base, ("line_id", "arrival_ts", "value"))
-    per_request = valid.groupBy("request", F.to_date("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    per_request = valid.groupBy("request", utc_day("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     enriched = replay_replies(per_request, "request", replies(spark, base), timeout_ms=CLIENT_TIMEOUT_MS)
     return enriched.groupBy("day", "location").agg(F.sum("n").alias("records"))
 
