@@ -18,9 +18,6 @@ from streamkit.plans import sqltext as q
 from streamkit.sources.kafka import decode_messages, recorded_topic
 from streamkit.sources.tables import read_table, table_path
 
-MESSAGE_COLUMNS = ["partition", "offset", "timestamp", "value"]
-
-
 def messages(spark: SparkSession, base: str) -> DataFrame:
     return recorded_topic(spark, table_path(base, "activity_messages"))
 

@@ -23,7 +23,7 @@ JOBS = [
     (timed, "sliding_arrival_sum"), (timed, "event_time_session_sum"), (timed, "arrival_session_sum"),
     (timed, "running_keyed_sum"), (timed, "late_record_flags"), (timed, "late_share_by_delay"),
     (activity, "activity_counts_per_name_hourly"), (activity, "activity_lookup_misses"),
-    (activity, "kafka_value_decode"), (activity, "parse_activity_values"), (activity, "current_activity_names"),
+    (activity, "kafka_value_decode"), (activity, "activity_records"), (activity, "parse_activity_values"), (activity, "current_activity_names"),
     (positions, "province_daily_counts"), (positions, "parse_position_lines"), (positions, "reply_province_extract"),
     (positions, "position_province_blocking"), (positions, "position_province_concurrent"),
     (quality, "rejected_line_summary"),
@@ -40,7 +40,11 @@ JOBS = [
     (streams, "activity_name_enrichment"),
 ]
 
-SQL_NAMES = {"global_count_window_stream": "GLOBAL_COUNT_WINDOW_STREAM_SQL", "activity_name_enrichment": "ACTIVITY_NAME_ENRICHMENT_STREAM_SQL"}
+SQL_NAMES = {
+    "activity_records": "ACTIVITY_NAME_ENRICHMENT_SQL",
+    "global_count_window_stream": "GLOBAL_COUNT_WINDOW_STREAM_SQL",
+    "activity_name_enrichment": "ACTIVITY_NAME_ENRICHMENT_STREAM_SQL",
+}
 
 
 def _normalise(df: pd.DataFrame) -> list[tuple]:
