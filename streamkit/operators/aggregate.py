@@ -9,8 +9,10 @@ over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +73,46 @@ def bucket_total(
     """
     staged = df if bucket in df.columns else df.withColumn(bucket, bucket_of_bytes(word, buckets))
     return running(staged, [bucket], order, [(label, "first", F.col(word)), (total, "count", F.lit(1))], **kw)
+
+
+def running_reduce(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    reduce: Callable[[Any, Any], Any],
+    result: str,
+    result_type: str,
+    output: Sequence[str],
+) -> DataFrame:
+    """Fold ``value`` per key with a user function, one output row per record.
+
+    The first record of a key seeds the result; each later record is folded
+    in with ``reduce(acc, value)``.  Works on batch DataFrames
+    (``applyInPandas``) and on streams (per-key state carried between
+    micro-batches).  An arbitrary function is sequential within a key, so a
+    key's rows are processed together: for sums, counts and extremes prefer
+    :func:`running_sum` and :func:`streamkit.operators.ordered.running`,
+    which stay parallel on hot keys.
+    """
+    from pyspark.sql import types as T
+
+    from streamkit.streaming.state import stateful_map
+
+    out_cols = list(output)
+    fields = [df.schema[c] for c in out_cols] + [T.StructField(result, T._parse_datatype_string(result_type))]
+    schema = T.StructType(fields)
+
+    def step(key: tuple, rows: pd.DataFrame, state: tuple | None):
+        acc = state[0] if state else None
+        started = state is not None
+        folded = []
+        for v in rows[value].tolist():
+            acc = v if not started else reduce(acc, v)
+            started = True
+            folded.append(acc)
+        res = pd.DataFrame({c: rows[c].to_numpy() for c in out_cols})
+        res[result] = folded
+        return res, (acc,)
+
+    return stateful_map(df, keys, order, step, schema, f"acc {result_type}")

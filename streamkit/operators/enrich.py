@@ -158,26 +158,34 @@ def http_enrich(
             for pdf in batches:
                 reqs = pdf[request].tolist()
                 results: list[str | None] = [None] * len(reqs)
-                pending: dict[cf.Future, tuple[int, float]] = {}
+                started: dict[int, float] = {}
+
+                def timed(i: int) -> str | None:
+                    started[i] = time.monotonic()
+                    return call(reqs[i])
+
+                pending: dict[cf.Future, int] = {}
                 order: list[int] = []
                 nxt = 0
                 while nxt < len(reqs) or pending:
                     while nxt < len(reqs) and len(pending) < capacity:
-                        pending[pool.submit(call, reqs[nxt])] = (nxt, time.monotonic())
+                        pending[pool.submit(timed, nxt)] = nxt
                         nxt += 1
-                    first_due = min(t0 for _, t0 in pending.values()) + deadline
-                    done, _ = cf.wait(pending, timeout=max(0.0, first_due - time.monotonic()), return_when=cf.FIRST_COMPLETED)
                     now = time.monotonic()
+                    dues = [started[i] + deadline for i in pending.values() if i in started]
+                    wait_for = max(0.0, min(dues) - now) if dues else deadline
+                    done, _ = cf.wait(pending, timeout=wait_for, return_when=cf.FIRST_COMPLETED)
                     for fut in done:
-                        i, _ = pending.pop(fut)
+                        i = pending.pop(fut)
                         results[i] = fut.result()
                         order.append(i)
-                    for fut, (i, t0) in list(pending.items()):
-                        if now - t0 >= deadline and not fut.done():
+                    now = time.monotonic()
+                    for fut, i in list(pending.items()):
+                        # The deadline runs from the moment the call starts, not from queueing.
+                        if i in started and now - started[i] >= deadline and not fut.done():
                             if on_timeout == "fail":
                                 raise DeadlineMissed(f"request {reqs[i]!r} missed the {deadline_ms} ms deadline")
                             pending.pop(fut)
-                            fut.cancel()
                             results[i] = None
                             order.append(i)
                 out = pdf.iloc[order].copy()
@@ -187,6 +195,19 @@ def http_enrich(
     return df.mapInPandas(run, schema)
 
 
+def http_enrich_blocking(
+    df: DataFrame,
+    request: str,
+    fetch: Callable[[str], tuple[int | None, str | None]],
+    *,
+    timeout_ms: int = 3000,
+    location: str = "location",
+) -> DataFrame:
+    """One request at a time per task, the client's socket timeout as the
+    limit; any failure, including a timeout, gives a null location."""
+    return http_enrich(df, request, fetch, capacity=1, deadline_ms=timeout_ms, on_timeout="null", location=location)
+
+
 def _province_parser() -> Callable[[str], str | None]:
     import json
 

@@ -133,3 +133,20 @@ def test_running_sum_is_64_bit(spark):
     df = spark.createDataFrame([(0, "k", 2_000_000_000), (1, "k", 2_000_000_000)], "line_id long, key string, n int")
     got = running_sum(df, ["key"], ["line_id"], "n", "total", ranges=1)
     assert [r["total"] for r in got.orderBy("line_id").collect()] == [2_000_000_000, 4_000_000_000]
+
+
+def test_running_reduce_with_user_function(spark):
+    from streamkit.operators.aggregate import running_reduce
+    from streamkit.session import ship_package
+
+    ship_package(spark)
+    toks = tokenize(_lines(spark, ["spark hadoop spark", "java spark hadoop"]), " ", token="word").withColumn("one", F.lit(1))
+    got = running_reduce(toks, ["word"], ["line_id", "pos"], "one", lambda a, b: a + b, "n", "bigint", ["line_id", "pos", "word"])
+    assert rows(got, "line_id", "pos", "word", "n") == [
+        (0, 0, "spark", 1), (0, 1, "hadoop", 1), (0, 2, "spark", 2), (1, 0, "java", 1), (1, 1, "spark", 3), (1, 2, "hadoop", 2)
+    ]
+    maxes = running_reduce(
+        spark.createDataFrame([(0, "k", 3), (1, "k", 1), (2, "k", 7)], "line_id long, key string, v long"),
+        ["key"], ["line_id"], "v", max, "m", "bigint", ["line_id"],
+    )
+    assert rows(maxes, "line_id", "m") == [(0, 3), (1, 3), (2, 7)]
