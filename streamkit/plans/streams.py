@@ -1,11 +1,14 @@
-"""Streaming jobs.  Each reads a stored table as a file stream (new files
-under the same name are picked up as they arrive), runs until the available
-input is processed, and returns the content of its exactly-once sink.
+"""Streaming jobs.  Each builds its pipeline from the library's stream
+sources and operators, reads a stored table as a file stream (new files under
+the same name are picked up as they arrive), runs until the available input
+is processed (``availableNow``) and returns the content of its exactly-once
+sink.
 
 Checkpoints and outputs go to a fresh folder under the session's working
-folder (``spark.checkpoint.dir``).  Running the returned query builders with
-a processing-time trigger instead keeps them live; the same checkpoint
-resumes them after a stop or failure.
+folder (``spark.checkpoint.dir``).  A live deployment starts the same
+pipeline with a processing-time trigger (``start_file_sink(...,
+trigger="5 seconds")``) on a fixed checkpoint folder, which resumes it after
+a stop or failure.
 """
 
 from __future__ import annotations
