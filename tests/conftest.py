@@ -37,9 +37,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def rows(df, *cols):
-    """Collected rows as sorted plain tuples."""
-    picked = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in picked.collect())

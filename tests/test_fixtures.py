@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from streamkit.operators.aggregate import bucket_total, running_count, running_record, running_sum
 from streamkit.operators.tokens import tokenize, word_counts
 from streamkit.operators.windows import count_windows, late_flags, session_sums, sliding, tumbling, with_event_time

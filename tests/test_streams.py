@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from support import rows
 from streamkit.operators.aggregate import running_count
 from streamkit.operators.parse import parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
