@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,11 +125,11 @@ def test_global_count_windows_stream_and_replay(spark, scratch):
     got = rows(read_count_windows(spark, out), "window_index", "total", "first_line_id", "last_line_id")
     assert got == [(0, 15, 0, 4), (1, 40, 5, 9), (2, 65, 10, 14)]
     # Replaying the last micro-batch appends nothing new.
-    last = spark.read.parquet(state).agg(F.max("batch_id")).first()[0]
+    last = max(int(p.name.split("=")[1]) for p in Path(state).glob("batch_id=*"))
     replay = spark.createDataFrame([(14, 15), (15, 16)], "line_id long, n int")
     global_count_window_batch(replay, last, order="line_id", value="n", size=5, out_path=out, state_path=state)
     assert rows(read_count_windows(spark, out), "window_index", "total", "first_line_id", "last_line_id") == got
-    states = spark.read.parquet(state).filter(F.col("batch_id") == last).distinct()
+    states = spark.read.parquet(f"{state}/batch_id={last}").distinct()
     assert states.count() == 1
 
 
