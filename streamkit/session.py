@@ -16,7 +16,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _SHIPPED: set[str] = set()
 
 DEFAULT_CONF = {
@@ -82,6 +82,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _zip_folder(spark: SparkSession) -> str:
+    """Where the package archive is built before Spark distributes it.
+
+    The working folder when it is a path on this machine's file system;
+    otherwise a folder of the driver's own (Spark uploads the archive from
+    there to every executor).
+    """
+    shared = work_dir(spark)
+    local = shared[len("file:"):] if shared.startswith("file:") else shared
+    if "://" not in local:
+        folder = os.path.join(local, f"package-{uuid.uuid4().hex[:12]}")
+        os.makedirs(folder, exist_ok=True)
+        return folder
+    return tempfile.mkdtemp(prefix="streamkit-pkg-")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``streamkit`` importable in Python workers (once per context).
 
@@ -94,7 +110,7 @@ def ship_package(spark: SparkSession) -> None:
         if key in _SHIPPED:
             return
         root = os.path.dirname(os.path.abspath(__file__))
-        target = os.path.join(tempfile.mkdtemp(prefix="streamkit-pkg-"), "streamkit.zip")
+        target = os.path.join(_zip_folder(spark), "streamkit.zip")
         with zipfile.ZipFile(target, "w") as zf:
             for folder, _, files in os.walk(root):
                 for fname in files:
