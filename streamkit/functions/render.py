@@ -1,4 +1,4 @@
-"""Render records as the text lines printed by the original jobs.
+"""Render records as text lines in the layouts that downstream readers expect.
 
 Each template is applied with ``format_string``; a null field is written as
 ``null``.

@@ -1,4 +1,4 @@
-"""Sample runs of the original jobs and window edge cases, on small rows."""
+"""Small inputs with known results: word counts, running totals, bucket totals and window edge cases."""
 
 from __future__ import annotations
 
