@@ -1,0 +1 @@
+"""DataFrame operators: parsing, tokenizing, validation, aggregates, windows, ordered aggregates and enrichment."""
