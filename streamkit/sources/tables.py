@@ -2,8 +2,8 @@
 
 Line tables carry one row per received line; a re-sent batch repeats rows
 with the same ``line_id``.  :func:`records` keeps one row per ``line_id``:
-the dedup is a hash aggregate on ``line_id`` with a map-side partial step,
-so it spreads evenly however skewed the line contents are.
+an aggregate on ``line_id`` (map-side partial step, then a shuffle hashed on
+``line_id``), so it spreads evenly however skewed the line contents are.
 """
 
 from __future__ import annotations
