@@ -73,3 +73,31 @@ def test_render_templates_write_null(spark):
     assert row["l"] == "ActivityBean( userId = u1, location = null)"
     assert row["p"] == "(spark,3)"
     assert row["b"] == "B( spark, 3 )"
+
+
+@pytest.mark.parametrize(
+    "line, n_fields",
+    [("a,b,c", 3), ("a,b,", 2), (",,", 0), ("", 1), (",a", 2), ("a,,b,,", 3), ("x", 1), (",,a", 3)],
+)
+def test_field_count_and_fields_follow_java_split(spark, line, n_fields):
+    from streamkit.functions.fields import has_fields, nth_field
+
+    df = spark.createDataFrame([(line,)], "v string")
+    checks = df.select(
+        *[has_fields("v", ",", n).alias(f"h{n}") for n in range(0, 5)],
+        *[nth_field("v", ",", i).alias(f"f{i}") for i in range(3)],
+    ).first()
+    assert [checks[f"h{n}"] for n in range(0, 5)] == [n <= n_fields for n in range(0, 5)]
+    expected = split_java(line)
+    for i in range(min(3, len(expected))):
+        assert checks[f"f{i}"] == expected[i]
+
+
+def split_java(line: str) -> list[str]:
+    """Plain-Python statement of the split rule used above."""
+    if line == "":
+        return [""]
+    parts = line.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
