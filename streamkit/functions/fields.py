@@ -100,3 +100,10 @@ def is_utf8(data: Column | str) -> Column:
     """True for null or valid UTF-8 bytes."""
     d = _col(data)
     return d.isNull() | F.is_valid_utf8(d.cast("string"))
+
+
+def time_of(epoch_ms: str | Column) -> Column:
+    """Epoch milliseconds as a timestamp; null beyond what a timestamp can hold."""
+    c = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    most = (2**63 - 1) // 1000
+    return F.when(c.between(-most, most), F.timestamp_millis(c))

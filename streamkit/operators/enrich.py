@@ -2,9 +2,8 @@
 
 * :func:`current_rows` reduces a versioned dimension to one row per id, so a
   lookup never multiplies facts.
-* :func:`lookup` is a left equi-join against it; the dimension is broadcast
-  only after a row-count check proves it small, otherwise Spark picks a
-  shuffle join (and AQE may still broadcast from measured sizes).
+* :func:`lookup` is a left equi-join against it; Spark chooses how from
+  measured sizes.
 * :func:`province` reads the province out of a geocoding reply.
 * :func:`replay_replies` answers requests from a table of recorded replies
   (a join on the request text, with the service's timeout rule).
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROVINCE_PATH = "$.regeocode.addressComponent.province"
-BROADCAST_ROWS = 1_000_000
 
 
 def _c(c: str | Column) -> Column:
@@ -41,20 +39,12 @@ def current_rows(dim: DataFrame, key: str, version: str, fields: Sequence[str])
     return agg.select(key, version, *[F.col(f"_current.{f}").alias(f) for f in fields])
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Left join ``facts`` to a one-row-per-key ``dim``; misses give nulls.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven small."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Left join ``facts`` to a one-row-per-key ``dim``; misses give nulls."""
-    side = broadcast_if_small(dim, max_broadcast_rows)
-    renamed = side.withColumnRenamed(dim_key, "_dim_key")
+    Spark broadcasts ``dim`` when its measured size allows, else it shuffles both.
+    """
+    renamed = dim.withColumnRenamed(dim_key, "_dim_key")
     joined = facts.join(renamed, facts[fact_key] == renamed["_dim_key"], "left")
     return joined.drop("_dim_key")
 
@@ -63,8 +53,9 @@ def province(status: str | Column, body: str | Column) -> Column:
     """Province of a reply: only for status 200 and a JSON body holding
     ``regeocode.addressComponent.province``.  A string comes back as is, any
     other JSON value as compact JSON (an empty array as ``[]``); a cut-off or
-    non-JSON body gives null."""
-    return F.when(_c(status) == 200, F.get_json_object(_c(body), PROVINCE_PATH))
+    non-JSON body, or one with text after the JSON value, gives null."""
+    one_value = F.json_array_length(F.concat(F.lit("["), _c(body), F.lit("]"))) == 1
+    return F.when((_c(status) == 200) & one_value, F.get_json_object(_c(body), PROVINCE_PATH))
 
 
 def request_text(lng_text: str | Column, lat_text: str | Column) -> Column:

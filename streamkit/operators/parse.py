@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.functions.fields import has_fields, is_decimal, is_int32, is_int64, nth_field, utf8_text
+from streamkit.functions.fields import has_fields, is_decimal, is_int32, is_int64, nth_field, time_of, utf8_text
 
 
 def _line(c: str | Column) -> Column:
@@ -52,7 +52,7 @@ def parse_timed(df: DataFrame, line: str | Column = "value", time_field: bool =
         epoch.alias("epoch_ms"),
         F.when(ok, f1).alias("key"),
         F.when(ok, f2.try_cast("int")).alias("n"),
-        F.timestamp_millis(epoch).alias("event_time") if time_field else F.lit(None).cast("timestamp").alias("event_time"),
+        time_of(epoch).alias("event_time") if time_field else F.lit(None).cast("timestamp").alias("event_time"),
     )
 
 

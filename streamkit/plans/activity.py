@@ -15,6 +15,7 @@ from streamkit.functions.render import ACTIVITY, render
 from streamkit.operators.enrich import current_rows, lookup
 from streamkit.operators.parse import parse_activities
 from streamkit.plans import sqltext as q
+from streamkit.sources.files import write_quarantine
 from streamkit.sources.kafka import decode_messages, recorded_topic
 from streamkit.sources.tables import read_table, table_path
 
@@ -53,9 +54,10 @@ def enrich_activities(msgs: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataF
 # --- decoding -------------------------------------------------------------------------
 
 def kafka_value_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Messages with UTF-8 key and value text; undecodable ones are left out."""
-    decoded = decode_messages(messages(spark, base)).filter("decodable")
-    return decoded.select(
+    """Messages with UTF-8 key and value text; undecodable ones go to a quarantine folder."""
+    decoded = decode_messages(messages(spark, base))
+    write_quarantine(decoded.filter("NOT decodable").select("partition", "offset", "key", "value"), "activity_messages")
+    return decoded.filter("decodable").select(
         "partition", "offset", "timestamp", F.col("key_text").alias("key"), F.col("value_text").alias("value")
     )
 

@@ -5,10 +5,11 @@ is processed (``availableNow``) and returns the content of its exactly-once
 sink.
 
 Checkpoints and outputs go to a fresh folder under the session's working
-folder (``spark.checkpoint.dir``).  A live deployment starts the same
-pipeline with a processing-time trigger (``start_file_sink(...,
-trigger="5 seconds")``) on a fixed checkpoint folder, which resumes it after
-a stop or failure.
+folder (``spark.checkpoint.dir``).  Jobs that take ``run_dir`` keep them there
+instead: called again with the same folder, after a stop or a failure, such a
+job reads only what came since and returns the results over all of it.  A live
+deployment starts the same pipeline with a processing-time trigger
+(``start_file_sink(..., trigger="5 seconds")``).
 """
 
 from __future__ import annotations
@@ -18,23 +19,25 @@ import time
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkit.functions.render import ACTIVITY, render
 from streamkit.operators.parse import parse_activities, parse_numbers, parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
 from streamkit.plans import sqltext as q
-from streamkit.plans.activity import ACTIVITY_NAME_ENRICHMENT_SQL, mapping, with_names
+from streamkit.plans.activity import ACTIVITY_NAME_ENRICHMENT_SQL, mapping, messages, with_names
 from streamkit.plans.pairs import GLOBAL_COUNT_WINDOW_SUM_SQL, KEYED_COUNT_WINDOW_SUM_SQL
 from streamkit.session import fresh_dir, ship_package
 from streamkit.sources.kafka import decode_messages
-from streamkit.sources.tables import table_path
 from streamkit.streaming.count_window import read_count_windows, start_global_count_windows
 from streamkit.streaming.io import (
     await_done,
     dedup_records,
+    read_batches,
     read_upsert_log,
+    start_batch_sink,
     start_file_sink,
     start_upsert_log,
     stream_table,
@@ -49,11 +52,11 @@ MAX_FILES_PER_TRIGGER = 16
 
 
 class Run:
-    """Folders of one run of a streaming job."""
+    """Folders of one run of a streaming job; a run that is given its folder goes on where it stopped."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
         self.spark = spark
-        self.root = fresh_dir(spark, f"streams/{name}")
+        self.root = folder.rstrip("/") if folder else fresh_dir(spark, f"streams/{name}")
         self.out = f"{self.root}/out"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -81,7 +84,7 @@ def word_running_count(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "word_running_count")
     out = keyed_running_total(_space_tokens(spark, base), ["word"], ["line_id", "pos"], None, "total", ["line_id", "pos", "word"])
     await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.parquet(run.out).select("line_id", "pos", "word", "total")
+    return spark.read.schema(out.schema).parquet(run.out).select("line_id", "pos", "word", "total")
 
 
 def _count_step(key: tuple, rows, state):
@@ -105,31 +108,31 @@ def stateful_word_running_count(spark: SparkSession, base: str) -> DataFrame:
         "count long",
     )
     await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.parquet(run.out).select("line_id", "pos", "word", "count")
+    return spark.read.schema(out.schema).parquet(run.out).select("line_id", "pos", "word", "count")
 
 
 # --- latest totals (update mode) --------------------------------------------------------
 
-def key_totals_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+def key_totals_stream_latest(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Per-key totals in update mode, upserted by key; the final table."""
-    run = Run(spark, "key_totals_stream_latest")
+    run = Run(spark, "key_totals_stream_latest", run_dir)
     valid = parse_timed(_records(spark, base, "timed_lines")).filter("ok")
     totals = valid.groupBy("key").agg(F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("records"))
     await_done(start_upsert_log(totals, run.out, run.checkpoint))
     return read_upsert_log(spark, run.out, ["key"]).select("key", "total", "records")
 
 
-def word_count_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+def word_count_stream_latest(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Word counts in update mode, upserted by word; the final table."""
-    run = Run(spark, "word_count_stream_latest")
+    run = Run(spark, "word_count_stream_latest", run_dir)
     counts = _space_tokens(spark, base).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     await_done(start_upsert_log(counts, run.out, run.checkpoint))
     return read_upsert_log(spark, run.out, ["word"]).select("word", "count")
 
 
-def resumable_line_count(spark: SparkSession, base: str) -> DataFrame:
+def resumable_line_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Counts of identical lines; marker lines are quarantined, not counted."""
-    run = Run(spark, "resumable_line_count")
+    run = Run(spark, "resumable_line_count", run_dir)
     records = _records(spark, base, "word_lines")
     good, bad = quarantine_marker(records, MARKER)
     q_path, q_check = run.side("quarantine")
@@ -140,13 +143,13 @@ def resumable_line_count(spark: SparkSession, base: str) -> DataFrame:
     return read_upsert_log(spark, run.out, ["line"]).select("line", "count")
 
 
-def kafka_resumable_word_count(spark: SparkSession, base: str) -> DataFrame:
+def kafka_resumable_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Word counts over message values of the activity topic, resumable."""
-    run = Run(spark, "kafka_resumable_word_count")
+    run = Run(spark, "kafka_resumable_word_count", run_dir)
     msgs = decode_messages(_source(spark, base, "activity_messages"))
     q_path, q_check = run.side("quarantine")
-    side = start_file_sink(msgs.filter(~F.col("decodable")).select("partition", "offset", "value"), q_path, q_check)
-    words = tokenize(msgs.filter("decodable"), " ", line="value_text", token="word")
+    side = start_file_sink(msgs.filter("value_text IS NULL").select("partition", "offset", "value"), q_path, q_check)
+    words = tokenize(msgs.filter("value_text IS NOT NULL"), " ", line="value_text", token="word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     await_done(start_upsert_log(counts, run.out, run.checkpoint))
     await_done(side)
@@ -164,72 +167,63 @@ def global_count_window_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_count_windows(spark, run.out)
 
 
-def keyed_count_window_stream(spark: SparkSession, base: str) -> DataFrame:
+def keyed_count_window_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Per-key windows of 5 pair records, the open window held in state."""
     ship_package(spark)
-    run = Run(spark, "keyed_count_window_stream")
+    run = Run(spark, "keyed_count_window_stream", run_dir)
     valid = parse_pairs(_records(spark, base, "pair_lines")).filter("ok").select("line_id", "key", "n")
     out = keyed_count_windows(valid, ["key"], ["line_id"], 5, "n")
     await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.parquet(run.out).select("key", "window_index", "total")
+    return spark.read.schema(out.schema).parquet(run.out).select("key", "window_index", "total")
 
 
 # --- sinks of parsed and enriched records ------------------------------------------------------------
 
-def parsed_lines_stream_sink(spark: SparkSession, base: str) -> DataFrame:
+def parsed_lines_stream_sink(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Valid timed records appended to a Parquet folder exactly once."""
-    run = Run(spark, "parsed_lines_stream_sink")
+    run = Run(spark, "parsed_lines_stream_sink", run_dir)
     valid = parse_timed(_records(spark, base, "timed_lines")).filter("ok")
     typed = valid.select("line_id", "epoch_ms", "key", F.col("n").alias("value"))
     await_done(start_file_sink(typed, run.out, run.checkpoint))
-    return spark.read.parquet(run.out)
+    return spark.read.schema(typed.schema).parquet(run.out)
+
 
+def _named_activities(spark: SparkSession, base: str, run: Run, *columns: str | Column) -> DataFrame:
+    """``columns`` of each well-formed message with the name that its activity had when the message was processed.
 
-def _activity_stream(spark: SparkSession, base: str, run: Run) -> DataFrame:
+    Every micro-batch reads the mapping as it is stored at that time.  Rejected
+    messages go to a quarantine folder.
+    """
     parsed = parse_activities(_source(spark, base, "activity_messages"))
     q_path, q_check = run.side("quarantine")
     await_done(start_file_sink(parsed.filter(~F.col("ok")).select("partition", "offset", "value"), q_path, q_check))
-    return with_names(parsed.filter("ok"), mapping(spark, base))
+
+    def named(batch: DataFrame) -> DataFrame:
+        return with_names(batch, mapping(batch.sparkSession, base)).select(*columns)
+
+    await_done(start_batch_sink(parsed.filter("ok"), named, run.out, run.checkpoint))
+    schema = named(parse_activities(messages(spark, base)).filter("ok")).schema
+    return read_batches(spark, run.out, schema)
 
 
-def kafka_activity_parquet_sink(spark: SparkSession, base: str) -> DataFrame:
+def kafka_activity_parquet_sink(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Enriched activity messages appended to a Parquet folder exactly once."""
-    run = Run(spark, "kafka_activity_parquet_sink")
-    enriched = _activity_stream(spark, base, run).select(
-        "partition", "offset", "timestamp", "user_id", "act_id", "act_name", "act_time"
-    )
-    await_done(start_file_sink(enriched, run.out, run.checkpoint))
-    return spark.read.parquet(run.out)
+    run = Run(spark, "kafka_activity_parquet_sink", run_dir)
+    return _named_activities(spark, base, run, "partition", "offset", "timestamp", "user_id", "act_id", "act_name", "act_time")
 
 
-def activity_name_enrichment(spark: SparkSession, base: str) -> DataFrame:
+def activity_name_enrichment(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Activity messages with current names, rendered, written to the result sink."""
-    from streamkit.functions.render import ACTIVITY, render
-
-    run = Run(spark, "activity_name_enrichment")
-    enriched = _activity_stream(spark, base, run).select(
-        "partition", "offset", "user_id", "act_name", "act_time",
-        render(ACTIVITY, "user_id", "act_name", "act_time").alias("text"),
-    )
-    await_done(start_file_sink(enriched, run.out, run.checkpoint))
-    return spark.read.parquet(run.out)
+    run = Run(spark, "activity_name_enrichment", run_dir)
+    text = render(ACTIVITY, "user_id", "act_name", "act_time").alias("text")
+    return _named_activities(spark, base, run, "partition", "offset", "user_id", "act_name", "act_time", text)
 
 
-def dimension_refresh_lookup(spark: SparkSession, base: str) -> DataFrame:
+def dimension_refresh_lookup(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Stream-to-table lookup that re-reads the stored dimension for every
     micro-batch, so rows added to it affect only later records."""
-    run = Run(spark, "dimension_refresh_lookup")
-    parsed = parse_activities(_source(spark, base, "activity_messages")).filter("ok")
-    dim_path = table_path(base, "activity_mapping")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        dim = batch.sparkSession.read.parquet(dim_path)
-        out = with_names(batch, dim).select("partition", "offset", "user_id", "act_id", "act_name", "act_time")
-        out.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(run.out)
-
-    query = parsed.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(process).trigger(availableNow=True).start()
-    await_done(query)
-    return spark.read.parquet(run.out).dropDuplicates(["partition", "offset"]).drop("batch_id")
+    run = Run(spark, "dimension_refresh_lookup", run_dir)
+    return _named_activities(spark, base, run, "partition", "offset", "user_id", "act_id", "act_name", "act_time")
 
 
 # --- event-time streams ------------------------------------------------------------------------
@@ -248,7 +242,7 @@ def event_time_tumbling_stream(spark: SparkSession, base: str) -> DataFrame:
     )
     out = sums.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
     await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.parquet(run.out)
+    return spark.read.schema(out.schema).parquet(run.out)
 
 
 def event_time_session_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +254,7 @@ def event_time_session_stream(spark: SparkSession, base: str) -> DataFrame:
     )
     out = sums.select("key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "total", "records")
     await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.parquet(run.out)
+    return spark.read.schema(out.schema).parquet(run.out)
 
 
 # --- live processing-time streams ------------------------------------------------------------------
@@ -293,7 +287,8 @@ def live_arrival_session_close(
     spark: SparkSession, base: str, gap_ms: int = 5_000, trigger: str = "1 second", max_wait_s: float = 900.0
 ) -> DataFrame:
     """Keyed processing-time sessions on the live clock, closed by a timeout
-    ``gap_ms`` after the key's last arrival; waits until all have closed."""
+    ``gap_ms`` after the key's last arrival; waits until all have closed, and
+    fails if they haven't after ``max_wait_s``."""
     ship_package(spark)
     run = Run(spark, "live_arrival_session_close")
     valid = parse_timed(_records(spark, base, "timed_lines"), time_field=False).filter("ok").select("line_id", "key", "n")
@@ -307,6 +302,9 @@ def live_arrival_session_close(
             if idle and _open_sessions(query) == 0:
                 break
             time.sleep(0.5)
+        else:
+            if query.isActive:
+                raise TimeoutError(f"sessions were still open after {max_wait_s} s; closed ones are in {run.out}")
     finally:
         query.stop()
     if query.exception() is not None:

@@ -68,13 +68,12 @@ def recorded_topic(spark: SparkSession, path: str, stream: bool = False, max_fil
 def decode_messages(df: DataFrame) -> DataFrame:
     """Add ``decodable`` and the UTF-8 text of ``key`` and ``value``.
 
-    A null key stays null; a message whose key or value bytes are not valid
-    UTF-8 is not decodable and its texts are null.
+    A text is null if its bytes are, or if they are not valid UTF-8;
+    ``decodable`` says that neither is invalid.
     """
-    ok = is_utf8("key") & is_utf8("value")
     return df.select(
         *df.columns,
-        ok.alias("decodable"),
-        F.when(ok, F.col("key").cast("string")).alias("key_text"),
-        F.when(ok, F.col("value").cast("string")).alias("value_text"),
+        (is_utf8("key") & is_utf8("value")).alias("decodable"),
+        F.when(is_utf8("key"), F.col("key").cast("string")).alias("key_text"),
+        F.when(is_utf8("value"), F.col("value").cast("string")).alias("value_text"),
     )

@@ -2,8 +2,8 @@
 
 Line tables carry one row per received line; a re-sent batch repeats rows
 with the same ``line_id``.  :func:`records` keeps one row per ``line_id``:
-an aggregate on ``line_id`` (map-side partial step, then a shuffle hashed on
-``line_id``), so it spreads evenly however skewed the line contents are.
+a hash aggregate with a map-side partial step, so copies of one task's rows
+don't move and the rest spreads evenly however skewed the line contents are.
 """
 
 from __future__ import annotations
@@ -24,9 +24,13 @@ def read_table(spark: SparkSession, base: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def records(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``: rows that share it are copies of one record."""
-    return df.dropDuplicates([key])
+def records(df: DataFrame) -> DataFrame:
+    """One row per record: rows that share a ``line_id`` are copies, equal in every column.
+
+    Comparing whole rows lets Spark aggregate by hash; keeping the first row of
+    each id would sort them before and after the shuffle.
+    """
+    return df.distinct()
 
 
 def read_records(

@@ -15,23 +15,39 @@ the library runs on both.  Sinks are exactly once:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and the path in its terms."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, found = _file_system(spark, path)
+    return files.exists(found)
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of Parquet table ``name`` stored as ``<base>/<name>.parquet``.
 
-    Files added later under the same name pattern are picked up as they come.
+    The table may be a folder of part files, or one file.  Files added to the
+    folder later, or under the file's name, are picked up as they come.
     """
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    files, found = _file_system(spark, path)
+    if files.getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,12 +76,17 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def dedup_records(stream: DataFrame, key: str = "line_id", time_col: str = "arrival_ts", delay: str = "1 hour") -> DataFrame:
+def dedup_records(stream: DataFrame, key: str = "line_id", time_col: str = "arrival_ts", delay: str | None = None) -> DataFrame:
     """One row per ``key`` on a stream; copies share ``time_col``.
 
-    The watermark on ``time_col`` bounds the state: a key is forgotten once
-    the watermark passes its time plus ``delay``.
+    Every key is remembered, so no record is lost however late it comes; keep
+    the state in RocksDB when there are many (see the README).  If copies are
+    known to come within some time of each other, ``delay`` bounds the state:
+    a key is then forgotten once the watermark on ``time_col`` passes its time
+    by ``delay``, and **records that come later than that are dropped**.
     """
+    if delay is None:
+        return stream.dropDuplicates([key])
     return stream.withWatermark(time_col, delay).dropDuplicates([key, time_col])
 
 
@@ -112,18 +133,51 @@ def start_upsert_log(
 
 
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The latest row per key of an upsert log (without ``batch_id``)."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    """The latest row per key of an upsert log (without ``batch_id``).
+
+    With ``schema`` a log to which nothing was written yet is an empty table.
+    """
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def start_batch_sink(
+    df: DataFrame, change: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Append ``change(rows)`` of each micro-batch to ``path``, once.
+
+    ``change`` runs anew for every micro-batch, so tables that it reads are as
+    they are stored at that time.  A micro-batch that was written in full is
+    not written again when it is replayed, also if those tables have changed
+    since; one that broke off is written anew as a further attempt.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = 0
+        while path_exists(batch.sparkSession, folder := f"{path}/batch_id={batch_id}/attempt={attempt}"):
+            if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+                return
+            attempt += 1
+        change(batch).write.parquet(folder)
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(writer, trigger).start()
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`start_batch_sink` has written: each micro-batch's last attempt."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    placed = StructType([*schema]).add("batch_id", "long").add("attempt", "integer")
+    rows = spark.read.schema(placed).parquet(path)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
 def await_done(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()
