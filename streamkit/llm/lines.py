@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.llm.graph import components
+from streamkit.llm.sieve import may_match
 from streamkit.llm.stored import stored
 from streamkit.session import ship_package
 
@@ -122,8 +123,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     keys = _segments(long).select("key", "mark")
     shared = keys.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a != b").select("key")
-    met = keys.join(stored(shared, "line-keys"), "key", "left_semi").select("mark").distinct()
-    texts = long.join(stored(met, "line-marks"), "mark", "left_semi").groupBy("mark").agg(F.first("line").alias("line"))
+    shared = stored(shared, "line-keys")
+    met = stored(may_match(keys, shared, "key").join(shared, "key", "left_semi").select("mark").distinct(), "line-marks")
+    texts = may_match(long, met, "mark").join(met, "mark", "left_semi").groupBy("mark").agg(F.first("line").alias("line"))
     lines = stored(texts.withColumn("id", F.monotonically_increasing_id()), "lines")
     near = components(near_lines(lines.select("id", "line")), "a", "b")
     classes = stored(lines.join(near, F.col("id") == F.col("node")).select("mark", "component"), "line-classes")
