@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import concurrent.futures as cf
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -103,6 +104,26 @@ def replay_replies(
     return joined.withColumn(location, loc.cast("string")).drop("_req", "_status", "_body", "_elapsed")
 
 
+def _with_location(df: DataFrame, location: str) -> T.StructType:
+    return T.StructType(df.schema.fields + [T.StructField(location, T.StringType(), True)])
+
+
+def _province_call(fetch: Callable[[str], tuple[int | None, str | None]]) -> Callable[[str | None], str | None]:
+    """A service call that gives the province, or null on any failure."""
+    province_of = _province_parser()
+
+    def call(req: str | None) -> str | None:
+        if req is None:
+            return None
+        try:
+            status, body = fetch(req)
+        except Exception:
+            return None
+        return province_of(body) if status == 200 and body is not None else None
+
+    return call
+
+
 class DeadlineMissed(RuntimeError):
     """A service call did not finish within the per-record deadline."""
 
@@ -119,71 +140,49 @@ def http_enrich(
 ) -> DataFrame:
     """Call a service per row from the executors and add ``location``.
 
-    ``fetch(request) -> (status, body)`` runs in a pool of ``capacity``
-    threads per task (so at most ``capacity`` requests are in flight per
-    task); it may raise for a failed connection, which gives null.  A call
-    that is not done ``deadline_ms`` after it was submitted fails the task,
-    or gives null with ``on_timeout="null"``.  Results keep the input rows;
-    the order within a batch follows completion order.  Requests must be
-    idempotent: a retried task sends them again.
+    ``fetch(request) -> (status, body)`` runs in threads, and each task waits
+    for at most ``capacity`` calls at once; it may raise for a failed
+    connection, which gives null.  A call that is not done ``deadline_ms``
+    after its start fails the task, or gives null with ``on_timeout="null"``;
+    nothing waits for it any longer, but it runs on, so give ``fetch`` a
+    timeout of its own.  Requests must be idempotent: a retried task sends
+    them again.
     """
     if on_timeout not in ("fail", "null"):
         raise ValueError("on_timeout must be 'fail' or 'null'")
-    schema = T.StructType(df.schema.fields + [T.StructField(location, T.StringType(), True)])
     deadline = deadline_ms / 1000.0
-    province_of = _province_parser()
+    call = _province_call(fetch)
 
-    def call(req: str | None) -> str | None:
-        if req is None:
-            return None
-        try:
-            status, body = fetch(req)
-        except Exception:
-            return None
-        if status != 200 or body is None:
-            return None
-        return province_of(body)
+    def start(req: str | None) -> cf.Future:
+        """Call in a thread of its own, which neither the next calls nor the end of the task wait for."""
+        answer: cf.Future = cf.Future()
+        threading.Thread(target=lambda: answer.set_result(call(req)), daemon=True).start()
+        return answer
 
     def run(batches: Iterator) -> Iterator:
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
-            for pdf in batches:
-                reqs = pdf[request].tolist()
-                results: list[str | None] = [None] * len(reqs)
-                started: dict[int, float] = {}
-
-                def timed(i: int) -> str | None:
-                    started[i] = time.monotonic()
-                    return call(reqs[i])
-
-                pending: dict[cf.Future, int] = {}
-                order: list[int] = []
-                nxt = 0
-                while nxt < len(reqs) or pending:
-                    while nxt < len(reqs) and len(pending) < capacity:
-                        pending[pool.submit(timed, nxt)] = nxt
-                        nxt += 1
-                    now = time.monotonic()
-                    dues = [started[i] + deadline for i in pending.values() if i in started]
-                    wait_for = max(0.0, min(dues) - now) if dues else deadline
-                    done, _ = cf.wait(pending, timeout=wait_for, return_when=cf.FIRST_COMPLETED)
-                    for fut in done:
-                        i = pending.pop(fut)
-                        results[i] = fut.result()
-                        order.append(i)
-                    now = time.monotonic()
-                    for fut, i in list(pending.items()):
-                        # The deadline runs from the moment the call starts, not from queueing.
-                        if i in started and now - started[i] >= deadline and not fut.done():
-                            if on_timeout == "fail":
-                                raise DeadlineMissed(f"request {reqs[i]!r} missed the {deadline_ms} ms deadline")
-                            pending.pop(fut)
-                            results[i] = None
-                            order.append(i)
-                out = pdf.iloc[order].copy()
-                out[location] = [results[i] for i in order]
-                yield out
-
-    return df.mapInPandas(run, schema)
+        for pdf in batches:
+            reqs = pdf[request].tolist()
+            results: list[str | None] = [None] * len(reqs)
+            pending: dict[cf.Future, tuple[int, float]] = {}
+            nxt = 0
+            while nxt < len(reqs) or pending:
+                while nxt < len(reqs) and len(pending) < capacity:
+                    pending[start(reqs[nxt])] = nxt, time.monotonic() + deadline
+                    nxt += 1
+                first_due = min(due for _, due in pending.values())
+                cf.wait(pending, timeout=max(0.0, first_due - time.monotonic()), return_when=cf.FIRST_COMPLETED)
+                now = time.monotonic()
+                for answer, (i, due) in list(pending.items()):
+                    if answer.done():
+                        results[i] = answer.result()
+                    elif now < due:
+                        continue
+                    elif on_timeout == "fail":
+                        raise DeadlineMissed(f"request {reqs[i]!r} missed the {deadline_ms} ms deadline")
+                    del pending[answer]
+            yield pdf.assign(**{location: results})
+
+    return df.mapInPandas(run, _with_location(df, location))
 
 
 def http_enrich_blocking(
@@ -194,9 +193,23 @@ def http_enrich_blocking(
     timeout_ms: int = 3000,
     location: str = "location",
 ) -> DataFrame:
-    """One request at a time per task, the client's socket timeout as the
-    limit; any failure, including a timeout, gives a null location."""
-    return http_enrich(df, request, fetch, capacity=1, deadline_ms=timeout_ms, on_timeout="null", location=location)
+    """One request at a time per task; any failure gives a null location.
+
+    The next request waits until ``fetch`` comes back, so it needs a socket
+    timeout; answers that took ``timeout_ms`` or more don't count either.
+    """
+    call = _province_call(fetch)
+
+    def timed(req: str | None) -> str | None:
+        start = time.monotonic()
+        found = call(req)
+        return found if time.monotonic() - start < timeout_ms / 1000 else None
+
+    def run(batches: Iterator) -> Iterator:
+        for pdf in batches:
+            yield pdf.assign(**{location: [timed(req) for req in pdf[request]]})
+
+    return df.mapInPandas(run, _with_location(df, location))
 
 
 def _province_parser() -> Callable[[str], str | None]:

@@ -104,7 +104,8 @@ def _carry(kind: str, c: Column) -> Column:
     return F.first(c, ignorenulls=True)
 
 
-def _combine(kind: str, local: Column, carried: Column) -> Column:
+def combine(kind: str, local: Column, carried: Column) -> Column:
+    """A running aggregate of kind ``kind`` from its value over earlier rows and that over later ones."""
     if kind in ("sum", "count"):
         return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
     if kind == "max":
@@ -189,7 +190,7 @@ def running(
     joined = local.join(carried, on=[*keys, RANGE], how="left")
     out = joined.select(
         *[c for c in df.columns],
-        *[_combine(kind, F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name) for name, kind, _ in aggs],
+        *[combine(kind, F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name) for name, kind, _ in aggs],
     )
     return out
 

@@ -98,7 +98,10 @@ answered AS (
   FROM valid v LEFT JOIN geo_replies r ON v.request = r.request
 )"""
 
-POSITION_PROVINCE_BLOCKING_SQL = _ENRICHED.format(limit=CLIENT_TIMEOUT_MS) + """
+#: Each valid record as ``answered``, with its province under the client's timeout.
+POSITION_ANSWERS = _ENRICHED.format(limit=CLIENT_TIMEOUT_MS)
+
+POSITION_PROVINCE_BLOCKING_SQL = POSITION_ANSWERS + """
 SELECT line_id, user_id, lat, lng, location,
        'ActivityBean( userId = ' || user_id || ', location = ' || coalesce(location, 'null') || ')' AS text
 FROM answered
@@ -132,6 +135,6 @@ def province_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return enriched.groupBy("day", "location").agg(F.sum("n").alias("records"))
 
 
-PROVINCE_DAILY_COUNTS_SQL = _ENRICHED.format(limit=CLIENT_TIMEOUT_MS) + """
+PROVINCE_DAILY_COUNTS_SQL = POSITION_ANSWERS + """
 SELECT CAST(arrival_ts AS DATE) AS day, location, count(*) AS records FROM answered GROUP BY ALL
 """

@@ -21,14 +21,22 @@ import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from streamkit.functions.render import ACTIVITY, render
+from streamkit.functions.render import ACTIVITY, WORD_RECORD, render
+from streamkit.operators.aggregate import bucket_of_bytes
 from streamkit.operators.parse import parse_activities, parse_numbers, parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
 from streamkit.plans import sqltext as q
 from streamkit.plans.activity import ACTIVITY_NAME_ENRICHMENT_SQL, mapping, messages, with_names
-from streamkit.plans.pairs import GLOBAL_COUNT_WINDOW_SUM_SQL, KEYED_COUNT_WINDOW_SUM_SQL
+from streamkit.plans.pairs import (
+    GLOBAL_COUNT_WINDOW_SUM_SQL,
+    KEYED_ARRIVAL_TUMBLING_SUM_SQL,
+    KEYED_COUNT_WINDOW_SUM_SQL,
+    WORD_RECORD_RUNNING_REDUCE_SQL,
+)
+from streamkit.plans.words import BUCKET_SHARED_TOTAL_SQL, BUCKETS
 from streamkit.session import fresh_dir, ship_package
 from streamkit.sources.kafka import decode_messages
 from streamkit.streaming.count_window import read_count_windows, start_global_count_windows
@@ -42,13 +50,16 @@ from streamkit.streaming.io import (
     start_upsert_log,
     stream_table,
 )
-from streamkit.streaming.state import keyed_count_windows, keyed_running_total, live_sessions, stateful_map
+from streamkit.streaming.running import start_running
+from streamkit.streaming.state import keyed_count_windows, live_sessions, stateful_map
 
 MARKER = "halt"
 # Files read per micro-batch.  Per-key state steps hold a key's rows of one
 # micro-batch in one Python worker, so a hot key stays bounded only when
 # micro-batches are.
 MAX_FILES_PER_TRIGGER = 16
+#: The first and last millisecond of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 class Run:
@@ -78,13 +89,39 @@ def _space_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 # --- running counts with one row per token ------------------------------------------
 
-def word_running_count(spark: SparkSession, base: str) -> DataFrame:
+def _running(spark: SparkSession, run: Run, records: DataFrame, keys: list, order: list, aggs: list, schema: str) -> DataFrame:
+    totals, _ = run.side("totals")
+    await_done(start_running(records, keys, order, aggs, run.out, totals, run.checkpoint))
+    return read_batches(spark, run.out, StructType.fromDDL(schema))
+
+
+def word_running_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Running count per word, one row per token, on the word line stream."""
-    ship_package(spark)
-    run = Run(spark, "word_running_count")
-    out = keyed_running_total(_space_tokens(spark, base), ["word"], ["line_id", "pos"], None, "total", ["line_id", "pos", "word"])
-    await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.schema(out.schema).parquet(run.out).select("line_id", "pos", "word", "total")
+    run = Run(spark, "word_running_count", run_dir)
+    tokens = _space_tokens(spark, base).select("line_id", "pos", "word")
+    counted = [("total", "count", F.lit(1))]
+    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted, "line_id long, pos int, word string, total long")
+
+
+def word_record_reduce_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Running sum per word over ``word n`` records, each record also rendered; lines that don't parse go to quarantine."""
+    run = Run(spark, "word_record_reduce_stream", run_dir)
+    parsed = parse_pairs(_records(spark, base, "pair_lines"))
+    q_path, q_check = run.side("quarantine")
+    side = start_file_sink(parsed.filter(~F.col("ok")).select("line_id", "value", "reason"), q_path, q_check)
+    valid = parsed.filter("ok").select("line_id", F.col("key").alias("word"), F.col("n").cast("bigint").alias("n"))
+    sums = _running(spark, run, valid, ["word"], ["line_id"], [("counts", "sum", "n")], "line_id long, word string, counts long")
+    await_done(side)
+    return sums.select("line_id", "word", "counts", render(WORD_RECORD, "word", "counts").alias("text"))
+
+
+def bucket_total_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Running token count shared by the words of each bucket, labelled with the bucket's first word."""
+    run = Run(spark, "bucket_total_stream", run_dir)
+    tokens = _space_tokens(spark, base).select("line_id", "pos", "word", bucket_of_bytes("word", BUCKETS).alias("bucket"))
+    shared = [("label", "first", "word"), ("total", "count", F.lit(1))]
+    schema = "line_id long, pos int, word string, bucket int, label string, total long"
+    return _running(spark, run, tokens, ["bucket"], ["line_id", "pos"], shared, schema)
 
 
 def _count_step(key: tuple, rows, state):
@@ -257,6 +294,36 @@ def event_time_session_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(run.out)
 
 
+def sliding_event_time_stream(
+    spark: SparkSession, base: str, run_dir: str | None = None, max_files: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Keyed 10 s event-time sums every 5 s, 2 s watermark, closed windows in append mode.
+
+    A record that comes late counts in those of its two windows that are still open.
+    """
+    run = Run(spark, "sliding_event_time_stream", run_dir)
+    lines = dedup_records(stream_table(spark, base, "timed_lines", max_files))
+    valid = parse_timed(lines).filter("ok").filter(F.col("epoch_ms").between(*CALENDAR_MS))
+    # copies are dropped before the watermark is set: after it, records behind the watermark would go as well
+    sums = valid.withWatermark("event_time", "2 seconds").groupBy("key", F.window("event_time", "10 seconds", "5 seconds").alias("w"))
+    totals = sums.agg(F.sum(F.col("n").cast("bigint")).alias("total"))
+    out = totals.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+    await_done(start_file_sink(out, run.out, run.checkpoint))
+    return spark.read.schema(out.schema).parquet(run.out)
+
+
+# --- arrival-time streams ---------------------------------------------------------------------------
+
+def keyed_arrival_tumbling_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Sum of ``n`` per key and 5 s window of recorded arrival time, updated as records come in; none is too late."""
+    run = Run(spark, "keyed_arrival_tumbling_stream", run_dir)
+    valid = parse_pairs(_records(spark, base, "pair_lines")).filter("ok")
+    sums = valid.groupBy("key", F.window("arrival_ts", "5 seconds").alias("w")).agg(F.sum(F.col("n").cast("bigint")).alias("total"))
+    out = sums.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+    await_done(start_upsert_log(out, run.out, run.checkpoint))
+    return read_upsert_log(spark, run.out, ["key", "window_start"]).select("key", "window_start", "window_end", "total")
+
+
 # --- live processing-time streams ------------------------------------------------------------------
 
 def live_arrival_tumbling_sum(spark: SparkSession, base: str) -> DataFrame:
@@ -374,3 +441,8 @@ WHERE len(f) >= 3
 
 ACTIVITY_NAME_ENRICHMENT_STREAM_SQL = ACTIVITY_NAME_ENRICHMENT_SQL
 
+WORD_RECORD_REDUCE_STREAM_SQL = WORD_RECORD_RUNNING_REDUCE_SQL
+
+BUCKET_TOTAL_STREAM_SQL = BUCKET_SHARED_TOTAL_SQL
+
+KEYED_ARRIVAL_TUMBLING_STREAM_SQL = KEYED_ARRIVAL_TUMBLING_SUM_SQL

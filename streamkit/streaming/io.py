@@ -145,6 +145,30 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def write_once(spark: SparkSession, folder: str, rows: Callable[[], DataFrame] | None = None) -> str:
+    """Write ``rows()`` below ``folder`` unless that was done in full before; returns where they are.
+
+    An attempt that broke off stays as it is, and the next one gets a folder of its own.
+    """
+    attempt = 0
+    while path_exists(spark, made := f"{folder}/attempt={attempt}"):
+        if path_exists(spark, f"{made}/_SUCCESS"):
+            return made
+        attempt += 1
+    if rows is None:
+        raise FileNotFoundError(f"nothing was written in full below {folder}")
+    rows().write.parquet(made)
+    return made
+
+
+def start_batches(
+    df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch and its id to ``write_batch``."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(writer, trigger).start()
+
+
 def start_batch_sink(
     df: DataFrame, change: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -157,15 +181,9 @@ def start_batch_sink(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = 0
-        while path_exists(batch.sparkSession, folder := f"{path}/batch_id={batch_id}/attempt={attempt}"):
-            if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
-                return
-            attempt += 1
-        change(batch).write.parquet(folder)
+        write_once(batch.sparkSession, f"{path}/batch_id={batch_id}", lambda: change(batch))
 
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(writer, trigger).start()
+    return start_batches(df, write_batch, checkpoint, trigger)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

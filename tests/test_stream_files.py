@@ -70,7 +70,11 @@ def test_rows_in_order_over_many_files(spark, data_dir, ordered, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["resumable_line_count", "kafka_resumable_word_count", "parsed_lines_stream_sink", "keyed_count_window_stream", "kafka_activity_parquet_sink"]
+    "job",
+    [
+        "resumable_line_count", "kafka_resumable_word_count", "parsed_lines_stream_sink", "keyed_count_window_stream",
+        "kafka_activity_parquet_sink", "word_record_reduce_stream", "bucket_total_stream", "keyed_arrival_tumbling_stream",
+    ],
 )
 def test_a_stopped_job_goes_on_where_it_was(spark, data_dir, scratch, job):
     run = getattr(streams, job)

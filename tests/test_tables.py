@@ -9,8 +9,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 
-from streamkit.plans import activity, io, pairs, positions, quality, shards, streams, timed, words
+from streamkit.plans import activity, io, journeys, pairs, positions, quality, shards, streams, timed, words
 
 TABLES = [
     "timed_lines", "word_lines", "pair_lines", "number_lines", "position_lines",
@@ -37,7 +38,9 @@ JOBS = [
     (streams, "key_totals_stream_latest"), (streams, "word_count_stream_latest"), (streams, "resumable_line_count"),
     (streams, "kafka_resumable_word_count"), (streams, "global_count_window_stream"),
     (streams, "keyed_count_window_stream"), (streams, "kafka_activity_parquet_sink"),
-    (streams, "activity_name_enrichment"),
+    (streams, "activity_name_enrichment"), (streams, "word_record_reduce_stream"), (streams, "bucket_total_stream"),
+    (streams, "keyed_arrival_tumbling_stream"),
+    (journeys, "activity_next_steps"), (journeys, "activity_daily_reach"), (journeys, "activity_province_daily"),
 ]
 
 SQL_NAMES = {
@@ -81,6 +84,14 @@ def test_job_matches_reference_sql(spark, data_dir, scale, module, name):
     assert _normalise(got) == _normalise(exp)
 
 
+def test_dropped_late_records_can_be_read(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    dropped = Observation("dropped")
+    timed.event_time_tumbling_sum(spark, folder, dropped).collect()
+    late = timed.late_record_flags(spark, folder).filter("late").count()
+    assert dropped.get["late_records_dropped"] == late > 0
+
+
 def test_marker_gate_fails_only_with_marker_lines(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     has_marker = spark.read.parquet(f"{folder}/word_lines.parquet").filter("value LIKE 'halt%'").count() > 0
