@@ -266,8 +266,8 @@ def dimension_refresh_lookup(spark: SparkSession, base: str, run_dir: str | None
 # --- event-time streams ------------------------------------------------------------------------
 
 def _timed_event_stream(spark: SparkSession, base: str, delay: str) -> DataFrame:
-    parsed = parse_timed(_source(spark, base, "timed_lines")).filter("ok")
-    return parsed.withWatermark("event_time", delay).dropDuplicates(["line_id", "event_time"])
+    """Valid timed records, once each; copies go before the watermark is set, since dropping them after it drops late records too."""
+    return parse_timed(_records(spark, base, "timed_lines")).filter("ok").withWatermark("event_time", delay)
 
 
 def event_time_tumbling_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -304,7 +304,6 @@ def sliding_event_time_stream(
     run = Run(spark, "sliding_event_time_stream", run_dir)
     lines = dedup_records(stream_table(spark, base, "timed_lines", max_files))
     valid = parse_timed(lines).filter("ok").filter(F.col("epoch_ms").between(*CALENDAR_MS))
-    # copies are dropped before the watermark is set: after it, records behind the watermark would go as well
     sums = valid.withWatermark("event_time", "2 seconds").groupBy("key", F.window("event_time", "10 seconds", "5 seconds").alias("w"))
     totals = sums.agg(F.sum(F.col("n").cast("bigint")).alias("total"))
     out = totals.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
