@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.llm.stored import stored
+
 
 def uniform(*columns: Column | str, seed: int = 0) -> Column:
     """A number from 0 up to but not including 1, hashed from ``columns``; 52 bits are even."""
@@ -68,7 +70,8 @@ def mix_sources(
     equally often.  A source of empty texts only has no length to weigh and is
     left out.
     """
-    rates = repetition_rates(docs, weights, temperature).toDF("__source", "__rate")
+    # stored, so that Spark knows how small it is and doesn't move all texts by source to join it
+    rates = stored(repetition_rates(docs, weights, temperature).toDF("__source", "__rate"), "source-rates")
     drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), poisson(F.col("__rate"), uniform("doc_id", "text", seed=seed))))
     )
