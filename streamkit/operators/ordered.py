@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamkit.session import work_dir
+
 RANGE = "_range"
 _KINDS = ("sum", "count", "max", "min", "first")
 
@@ -122,21 +124,16 @@ def _partitioned(
     ranges: int | None,
     bounds: Sequence | None,
     distinct_by: Sequence[str] | None,
-) -> tuple[DataFrame, DataFrame]:
-    """``(tagged, ranged)``: rows with their order range, before and after
-    the one shuffle by ``(keys, range)``.
+) -> DataFrame:
+    """Rows with their order range, shuffled by ``(keys, range)``.
 
     With ``distinct_by``, rows that share those columns are copies of one
     record.  Copies always land in the same ``(keys, range)`` partition, so
     they are dropped there, after the same shuffle, instead of in a shuffle
     of their own.
     """
-    tagged = with_ranges(df, order_col, ranges, bounds)
-    ranged = tagged.repartition(*keys, RANGE)
-    if distinct_by:
-        ranged = ranged.dropDuplicates([*keys, RANGE, *distinct_by])
-        tagged = tagged.dropDuplicates(list(distinct_by))
-    return tagged, ranged
+    ranged = with_ranges(df, order_col, ranges, bounds).repartition(*keys, RANGE)
+    return ranged.dropDuplicates([*keys, RANGE, *distinct_by]) if distinct_by else ranged
 
 
 def running(
@@ -149,6 +146,7 @@ def running(
     ranges: int | None = None,
     bounds: Sequence | None = None,
     distinct_by: Sequence[str] | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Running aggregates per key in ``order``, one output row per input row.
 
@@ -158,11 +156,15 @@ def running(
     be orderable numerically; ``keys`` must not be null.  Sums and counts of
     no rows are 0; max, min and first of no rows are null.  With
     ``distinct_by``, rows sharing those columns count once (they must be
-    exact copies).
+    exact copies); the rows are then kept in the shared checkpoint folder, so
+    that they move once for both their order and their totals: pass no columns
+    that the result doesn't need.
+    ``before`` holds the aggregates over still earlier rows: one row per key,
+    with the names of ``aggs`` as columns.
     """
     keys = list(keys)
     order = list(order)
-    tagged, ranged = _partitioned(df, keys, order[0], ranges, bounds, distinct_by)
+    ranged = _partitioned(df, keys, order[0], ranges, bounds, distinct_by)
     end = -1 if exclusive else Window.currentRow
     local_w = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
@@ -172,9 +174,14 @@ def running(
     local = ranged.select(
         "*", *[_local(kind, as_col(c)).over(local_w).alias(f"_local_{name}") for name, kind, c in aggs]
     )
-    # Per-range totals are aggregated from the rows before the range shuffle:
-    # map-side partial aggregation shrinks them to one row per (key, range)
-    # and task before they move.
+    # Without copies to drop, per-range totals are aggregated from the rows
+    # before the range shuffle: map-side partial aggregation shrinks them to
+    # one row per (key, range) and task before they move.
+    if distinct_by:
+        work_dir(df.sparkSession)
+        local = tagged = local.checkpoint()
+    else:
+        tagged = with_ranges(df, order[0], ranges, bounds)
     totals = tagged.groupBy(*keys, RANGE).agg(
         *[
             (_local(kind, as_col(c)) if kind != "first" else F.min_by(as_col(c), F.struct(*order))).alias(f"_total_{name}")
@@ -187,6 +194,13 @@ def running(
         RANGE,
         *[_carry(kind, F.col(f"_total_{name}")).over(prefix_w).alias(f"_carry_{name}") for name, kind, _ in aggs],
     )
+    if before is not None:
+        earlier = before.select(*keys, F.struct(*[name for name, _, _ in aggs]).alias("_before"))
+        carried = carried.join(earlier, keys, "left").select(
+            *keys,
+            RANGE,
+            *[combine(kind, F.col(f"_carry_{name}"), F.col(f"_before.{name}")).alias(f"_carry_{name}") for name, kind, _ in aggs],
+        )
     joined = local.join(carried, on=[*keys, RANGE], how="left")
     out = joined.select(
         *[c for c in df.columns],
@@ -200,62 +214,6 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return running(df, keys, order, [(name, "count", F.lit(1))], **kw)
 
 
-def sessionize(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    gap: int,
-    tiebreak: Sequence[str] = (),
-    *,
-    name: str = "session",
-    ranges: int | None = None,
-    bounds: Sequence | None = None,
-    distinct_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Number the sessions of each key; a session breaks where the time gap
-    to the previous row is strictly more than ``gap``.
-
-    ``time_col`` is a number (for example epoch milliseconds).  Rows come back
-    with a ``session`` column; equal ``(keys, session)`` rows form one session.
-    The session number counts breaks before and at the row, so sessions of a
-    hot key are found by many tasks in parallel: each ``(key, range)`` part
-    finds its own breaks and the first row of each part learns from a small
-    per-range table whether it continues the previous part's last session.
-    """
-    keys = list(keys)
-    order = [time_col, *tiebreak]
-    _, ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
-    w = Window.partitionBy(*keys, RANGE).orderBy(*order)
-    prev = F.lag(F.col(time_col)).over(w)
-    local = ranged.withColumn("_prev", prev).withColumn(
-        "_inner_break", F.when(F.col("_prev").isNotNull() & (F.col(time_col) - F.col("_prev") > gap), 1).otherwise(0)
-    )
-    parts = local.groupBy(*keys, RANGE).agg(
-        F.min(time_col).alias("_first_t"),
-        F.max(time_col).alias("_last_t"),
-        F.sum("_inner_break").alias("_inner_breaks"),
-    )
-    by_range = Window.partitionBy(*keys).orderBy(RANGE)
-    parts = parts.withColumn("_prev_last", F.lag("_last_t").over(by_range)).withColumn(
-        "_first_break",
-        F.when(F.col("_prev_last").isNull() | (F.col("_first_t") - F.col("_prev_last") > gap), 1).otherwise(0),
-    )
-    parts = parts.withColumn(
-        "_breaks_before",
-        F.coalesce(
-            F.sum(F.col("_first_break") + F.col("_inner_breaks")).over(
-                by_range.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    joined = local.join(parts.select(*keys, RANGE, "_first_break", "_breaks_before"), on=[*keys, RANGE], how="left")
-    running_breaks = F.sum(
-        F.when(F.col("_prev").isNull(), F.col("_first_break")).otherwise(F.col("_inner_break"))
-    ).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.select(*df.columns, (F.col("_breaks_before") + running_breaks).alias(name))
-
-
 def session_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -279,11 +237,9 @@ def session_totals(
     each part (at most two per part) can continue across a range border, and
     those few are merged by the same gap rule.
     """
-    from streamkit.session import work_dir
-
     keys = list(keys)
     order = [time_col, *tiebreak]
-    _, ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
+    ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
     w = Window.partitionBy(*keys, RANGE).orderBy(*order)
     prev = F.lag(F.col(time_col)).over(w)
     marked = ranged.withColumn("_break", F.when(prev.isNull() | (F.col(time_col) - prev > gap), 1).otherwise(0))

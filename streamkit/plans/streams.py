@@ -16,9 +16,6 @@ from __future__ import annotations
 
 import time
 
-import numpy as np
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +28,7 @@ from streamkit.operators.validate import quarantine_marker
 from streamkit.plans import sqltext as q
 from streamkit.plans.activity import ACTIVITY_NAME_ENRICHMENT_SQL, mapping, messages, with_names
 from streamkit.plans.pairs import (
+    COUNT_WINDOW,
     GLOBAL_COUNT_WINDOW_SUM_SQL,
     KEYED_ARRIVAL_TUMBLING_SUM_SQL,
     KEYED_COUNT_WINDOW_SUM_SQL,
@@ -39,7 +37,7 @@ from streamkit.plans.pairs import (
 from streamkit.plans.words import BUCKET_SHARED_TOTAL_SQL, BUCKETS
 from streamkit.session import fresh_dir, ship_package
 from streamkit.sources.kafka import decode_messages
-from streamkit.streaming.count_window import read_count_windows, start_global_count_windows
+from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import (
     await_done,
     dedup_records,
@@ -51,12 +49,10 @@ from streamkit.streaming.io import (
     stream_table,
 )
 from streamkit.streaming.running import start_running
-from streamkit.streaming.state import keyed_count_windows, live_sessions, stateful_map
+from streamkit.streaming.state import live_sessions
 
 MARKER = "halt"
-# Files read per micro-batch.  Per-key state steps hold a key's rows of one
-# micro-batch in one Python worker, so a hot key stays bounded only when
-# micro-batches are.
+# Files read per micro-batch; bounds what a micro-batch keeps in memory.
 MAX_FILES_PER_TRIGGER = 16
 #: The first and last millisecond of the years 1 to 9999.
 CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -124,28 +120,12 @@ def bucket_total_stream(spark: SparkSession, base: str, run_dir: str | None = No
     return _running(spark, run, tokens, ["bucket"], ["line_id", "pos"], shared, schema)
 
 
-def _count_step(key: tuple, rows, state):
-    """Per-word state: the number of occurrences so far."""
-    seen = state[0] if state else 0
-    res = pd.DataFrame({c: rows[c].to_numpy() for c in ("line_id", "pos", "word")})
-    res["count"] = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
-    return res, (seen + len(rows),)
-
-
-def stateful_word_running_count(spark: SparkSession, base: str) -> DataFrame:
-    """Keyed stateful map: each word's count in state, emitted with every occurrence."""
-    ship_package(spark)
-    run = Run(spark, "stateful_word_running_count")
-    out = stateful_map(
-        _space_tokens(spark, base),
-        ["word"],
-        ["line_id", "pos"],
-        _count_step,
-        "line_id long, pos int, word string, count long",
-        "count long",
-    )
-    await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.schema(out.schema).parquet(run.out).select("line_id", "pos", "word", "count")
+def stateful_word_running_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Each word's count kept across micro-batches and emitted with every occurrence of the word."""
+    run = Run(spark, "stateful_word_running_count", run_dir)
+    tokens = _space_tokens(spark, base).select("line_id", "pos", "word")
+    counted = [("count", "count", F.lit(1))]
+    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted, "line_id long, pos int, word string, count long")
 
 
 # --- latest totals (update mode) --------------------------------------------------------
@@ -195,23 +175,21 @@ def kafka_resumable_word_count(spark: SparkSession, base: str, run_dir: str | No
 
 # --- count windows ------------------------------------------------------------------------------
 
-def global_count_window_stream(spark: SparkSession, base: str) -> DataFrame:
+def global_count_window_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Global windows of 5 numbers, carried across micro-batches, each emitted once."""
-    run = Run(spark, "global_count_window_stream")
-    valid = parse_numbers(_records(spark, base, "number_lines")).filter("ok").select("line_id", "n")
-    state, _ = run.side("state")
-    await_done(start_global_count_windows(valid, "line_id", "n", 5, run.out, state, run.checkpoint))
-    return read_count_windows(spark, run.out)
+    run = Run(spark, "global_count_window_stream", run_dir)
+    valid = parse_numbers(_records(spark, base, "number_lines")).filter("ok")
+    await_done(start_count_windows(valid, [], "line_id", "n", COUNT_WINDOW, run.out, run.checkpoint))
+    windows = read_count_windows(spark, run.out, COUNT_WINDOW)
+    return windows.withColumnsRenamed({"first": "first_line_id", "last": "last_line_id"})
 
 
 def keyed_count_window_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
-    """Per-key windows of 5 pair records, the open window held in state."""
-    ship_package(spark)
+    """Per-key windows of 5 pair records, the open window carried across micro-batches."""
     run = Run(spark, "keyed_count_window_stream", run_dir)
-    valid = parse_pairs(_records(spark, base, "pair_lines")).filter("ok").select("line_id", "key", "n")
-    out = keyed_count_windows(valid, ["key"], ["line_id"], 5, "n")
-    await_done(start_file_sink(out, run.out, run.checkpoint))
-    return spark.read.schema(out.schema).parquet(run.out).select("key", "window_index", "total")
+    valid = parse_pairs(_records(spark, base, "pair_lines")).filter("ok")
+    await_done(start_count_windows(valid, ["key"], "line_id", "n", COUNT_WINDOW, run.out, run.checkpoint))
+    return read_count_windows(spark, run.out, COUNT_WINDOW, "key string").select("key", "window_index", "total")
 
 
 # --- sinks of parsed and enriched records ------------------------------------------------------------

@@ -7,7 +7,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from streamkit.operators.ordered import row_numbers, running, sessionize
+from streamkit.operators.ordered import row_numbers, running
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -60,30 +60,6 @@ def test_global_row_numbers_without_keys(spark):
     assert [n for _, n in got] == list(range(1, 501))
 
 
-def _expected_sessions(recs, gap):
-    by_key = defaultdict(list)
-    for i, (k, _, t) in enumerate(recs):
-        by_key[k].append((t, i))
-    out = {}
-    for k, items in by_key.items():
-        items.sort()
-        s, prev = 0, None
-        for t, i in items:
-            if prev is None or t - prev > gap:
-                s += 1
-            out[i] = (k, s)
-            prev = t
-    return out
-
-
-@SETTINGS
-@given(recs=records, ranges=st.integers(1, 7), gap=st.sampled_from([0, 5, 500, 5000]))
-def test_sessions_match_gap_rule(spark, recs, ranges, gap):
-    df = _frame(spark, recs)
-    got = {r["id"]: (r["k"], r["session"]) for r in sessionize(df, ["k"], "t", gap, ["id"], ranges=ranges).collect()}
-    assert got == _expected_sessions(recs, gap)
-
-
 def _expected_session_totals(recs, gap):
     by_key = defaultdict(list)
     for i, (k, v, t) in enumerate(recs):
@@ -112,3 +88,18 @@ def test_session_totals_match_gap_rule(spark, recs, ranges, gap):
     got = session_totals(df, ["k"], "t", gap, "v", ["id"], ranges=ranges)
     result = sorted(tuple(r) for r in got.select("k", "first_time", "last_time", "total", "records").collect())
     assert result == _expected_session_totals(recs, gap)
+
+
+def test_totals_go_on_from_earlier_rows(spark):
+    rows = spark.createDataFrame([("a", i, i) for i in range(10)] + [("b", 3, 7)], "k string, id long, v long")
+    before = spark.createDataFrame([("a", 100, -5, "first")], "k string, total long, low long, label string")
+    aggs = [("total", "sum", "v"), ("low", "min", "v"), ("label", "first", "k")]
+    got = running(rows, ["k"], ["id"], aggs, ranges=3, before=before)
+    found = {(r.k, r.id): (r.total, r.low, r.label) for r in got.collect()}
+    assert found == {("a", i): (100 + i * (i + 1) // 2, -5, "first") for i in range(10)} | {("b", 3): (7, 7, "b")}
+
+
+def test_copies_of_a_row_count_once(spark):
+    rows = spark.createDataFrame([("a", i) for i in range(400)] * 2, "k string, id long")
+    got = running(rows, ["k"], ["id"], [("n", "count", "id")], ranges=8, distinct_by=["id"])
+    assert sorted((r.id, r.n) for r in got.collect()) == [(i, i + 1) for i in range(400)]

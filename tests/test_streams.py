@@ -15,9 +15,9 @@ from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
 from streamkit.operators.windows import count_windows
 from streamkit.session import ship_package
-from streamkit.streaming.count_window import global_count_window_batch, read_count_windows, start_global_count_windows
+from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_upsert_log, stream_parquet
-from streamkit.streaming.state import keyed_count_windows, keyed_running_total, live_sessions
+from streamkit.streaming.state import keyed_running_total, live_sessions
 
 LINE_SCHEMA = "line_id long, value string"
 
@@ -100,7 +100,6 @@ PAIRS = [["a 1", "b 1", "a 2"], ["b 2", "a 3", "a x"], ["b 3", "a 4", "b 4", "a
 
 
 def test_keyed_count_windows_stream(spark, scratch):
-    ship_package(spark)
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     flat, nid = [], 0
     for group in PAIRS:
@@ -108,29 +107,28 @@ def test_keyed_count_windows_stream(spark, scratch):
         flat += [(nid + i, v) for i, v in enumerate(group)]
         nid += len(group)
     valid = parse_pairs(_stream(spark, src)).filter("ok").select("line_id", "key", "n")
-    await_done(start_file_sink(keyed_count_windows(valid, ["key"], ["line_id"], 5, "n"), out, ck))
+    await_done(start_count_windows(valid, ["key"], "line_id", "n", 5, out, ck))
     batch = count_windows(parse_pairs(spark.createDataFrame(flat, LINE_SCHEMA)).filter("ok"), ["key"], ["line_id"], 5, "n", ranges=2)
-    assert rows(spark.read.parquet(out), "key", "window_index", "total") == rows(batch, "key", "window_index", "total")
+    assert rows(read_count_windows(spark, out, 5, "key string"), "key", "window_index", "total") == rows(batch, "key", "window_index", "total")
     assert rows(batch, "key", "window_index", "total") == [("a", 0, 15), ("b", 0, 15)]
 
 
 def test_global_count_windows_stream_and_replay(spark, scratch):
-    src, out, state, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck"
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     nid = 0
     for size in (3, 4, 1, 6, 2):
         _deliver(spark, src, nid, [str(nid + i + 1) for i in range(size)], nid)
         nid += size
     valid = _stream(spark, src).select("line_id", F.col("value").cast("int").alias("n"))
-    await_done(start_global_count_windows(valid, "line_id", "n", 5, out, state, ck))
-    got = rows(read_count_windows(spark, out), "window_index", "total", "first_line_id", "last_line_id")
-    assert got == [(0, 15, 0, 4), (1, 40, 5, 9), (2, 65, 10, 14)]
-    # Replaying the last micro-batch appends nothing new.
-    last = max(int(p.name.split("=")[1]) for p in Path(state).glob("batch_id=*"))
-    replay = spark.createDataFrame([(14, 15), (15, 16)], "line_id long, n int")
-    global_count_window_batch(replay, last, order="line_id", value="n", size=5, out_path=out, state_path=state)
-    assert rows(read_count_windows(spark, out), "window_index", "total", "first_line_id", "last_line_id") == got
-    states = spark.read.parquet(f"{state}/batch_id={last}").distinct()
-    assert states.count() == 1
+    await_done(start_count_windows(valid, [], "line_id", "n", 5, out, ck))
+    expected = [(0, 15, 0, 4), (1, 40, 5, 9), (2, 65, 10, 14)]
+    assert rows(read_count_windows(spark, out, 5)) == expected
+    # A stop after the last micro-batch's rows were written, but before that was recorded.
+    last = max(Path(ck, "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    Path(ck, "commits", f".{last.name}.crc").unlink(missing_ok=True)
+    await_done(start_count_windows(valid, [], "line_id", "n", 5, out, ck))
+    assert rows(read_count_windows(spark, out, 5)) == expected
 
 
 def test_event_time_windows_drop_rows_behind_the_watermark(spark, scratch):
@@ -168,10 +166,10 @@ def test_live_session_closes_on_idle_stream(spark, scratch):
 
 @pytest.mark.parametrize("cut", [1, 2])
 def test_count_window_stream_independent_of_cuts(spark, scratch, cut):
-    src, out, state, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck"
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     values = list(range(1, 13))
     for i in range(0, len(values), cut):
         _deliver(spark, src, i, [str(v) for v in values[i:i + cut]], i)
     valid = _stream(spark, src).select("line_id", F.col("value").cast("int").alias("n"))
-    await_done(start_global_count_windows(valid, "line_id", "n", 5, out, state, ck))
-    assert rows(read_count_windows(spark, out), "window_index", "total") == [(0, 15), (1, 40)]
+    await_done(start_count_windows(valid, [], "line_id", "n", 5, out, ck))
+    assert rows(read_count_windows(spark, out, 5), "window_index", "total") == [(0, 15), (1, 40)]
