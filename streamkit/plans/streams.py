@@ -135,16 +135,16 @@ def key_totals_stream_latest(spark: SparkSession, base: str, run_dir: str | None
     run = Run(spark, "key_totals_stream_latest", run_dir)
     valid = parse_timed(_records(spark, base, "timed_lines")).filter("ok")
     totals = valid.groupBy("key").agg(F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("records"))
-    await_done(start_upsert_log(totals, run.out, run.checkpoint))
-    return read_upsert_log(spark, run.out, ["key"]).select("key", "total", "records")
+    await_done(start_upsert_log(totals, ["key"], run.out, run.checkpoint))
+    return read_upsert_log(spark, run.out, ["key"], totals.schema).select("key", "total", "records")
 
 
 def word_count_stream_latest(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Word counts in update mode, upserted by word; the final table."""
     run = Run(spark, "word_count_stream_latest", run_dir)
     counts = _space_tokens(spark, base).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    await_done(start_upsert_log(counts, run.out, run.checkpoint))
-    return read_upsert_log(spark, run.out, ["word"]).select("word", "count")
+    await_done(start_upsert_log(counts, ["word"], run.out, run.checkpoint))
+    return read_upsert_log(spark, run.out, ["word"], counts.schema).select("word", "count")
 
 
 def resumable_line_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -155,9 +155,9 @@ def resumable_line_count(spark: SparkSession, base: str, run_dir: str | None = N
     q_path, q_check = run.side("quarantine")
     side = start_file_sink(bad.select("line_id", "value"), q_path, q_check)
     counts = good.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("count"))
-    await_done(start_upsert_log(counts, run.out, run.checkpoint))
+    await_done(start_upsert_log(counts, ["line"], run.out, run.checkpoint))
     await_done(side)
-    return read_upsert_log(spark, run.out, ["line"]).select("line", "count")
+    return read_upsert_log(spark, run.out, ["line"], counts.schema).select("line", "count")
 
 
 def kafka_resumable_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -168,9 +168,9 @@ def kafka_resumable_word_count(spark: SparkSession, base: str, run_dir: str | No
     side = start_file_sink(msgs.filter("value_text IS NULL").select("partition", "offset", "value"), q_path, q_check)
     words = tokenize(msgs.filter("value_text IS NOT NULL"), " ", line="value_text", token="word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    await_done(start_upsert_log(counts, run.out, run.checkpoint))
+    await_done(start_upsert_log(counts, ["word"], run.out, run.checkpoint))
     await_done(side)
-    return read_upsert_log(spark, run.out, ["word"]).select("word", "count")
+    return read_upsert_log(spark, run.out, ["word"], counts.schema).select("word", "count")
 
 
 # --- count windows ------------------------------------------------------------------------------
@@ -297,8 +297,8 @@ def keyed_arrival_tumbling_stream(spark: SparkSession, base: str, run_dir: str |
     valid = parse_pairs(_records(spark, base, "pair_lines")).filter("ok")
     sums = valid.groupBy("key", F.window("arrival_ts", "5 seconds").alias("w")).agg(F.sum(F.col("n").cast("bigint")).alias("total"))
     out = sums.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
-    await_done(start_upsert_log(out, run.out, run.checkpoint))
-    return read_upsert_log(spark, run.out, ["key", "window_start"]).select("key", "window_start", "window_end", "total")
+    await_done(start_upsert_log(out, ["key", "window_start"], run.out, run.checkpoint))
+    return read_upsert_log(spark, run.out, ["key", "window_start"], out.schema).select("key", "window_start", "window_end", "total")
 
 
 # --- live processing-time streams ------------------------------------------------------------------
@@ -312,8 +312,8 @@ def live_arrival_tumbling_sum(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("records")
     )
     out = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "records")
-    await_done(start_upsert_log(out, run.out, run.checkpoint))
-    return read_upsert_log(spark, run.out, ["window_start"]).select("window_start", "window_end", "total", "records")
+    await_done(start_upsert_log(out, ["window_start"], run.out, run.checkpoint))
+    return read_upsert_log(spark, run.out, ["window_start"], out.schema).select("window_start", "window_end", "total", "records")
 
 
 def _open_sessions(query) -> int | None:

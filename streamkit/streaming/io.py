@@ -7,10 +7,9 @@ the library runs on both.  Sinks are exactly once:
   Spark's file sink, whose commit log lets readers see each micro-batch once
   even after a restart.
 * :func:`start_upsert_log` keeps the latest value per key for update-mode
-  results.  Each micro-batch appends its changed rows tagged with the batch
-  id; a replayed batch appends identical rows, so :func:`read_upsert_log`
-  (latest batch per key) gives the same table whatever was replayed.  Nothing
-  is ever deleted.
+  results.  Each micro-batch writes its changed rows once, and now and then
+  the latest row of every key; :func:`read_upsert_log` reads the last such
+  snapshot and what changed since.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -118,33 +117,6 @@ def start_file_sink(
     return _trigger(writer, trigger).start(path)
 
 
-def start_upsert_log(
-    df: DataFrame, path: str, checkpoint: str, trigger: str | None = None, query_name: str | None = None
-) -> StreamingQuery:
-    """Write an update-mode stream as an append-only log keyed by batch id."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
-
-
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The latest row per key of an upsert log (without ``batch_id``).
-
-    With ``schema`` a log to which nothing was written yet is an empty table.
-    """
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def write_once(spark: SparkSession, folder: str, rows: Callable[[], DataFrame] | None = None) -> str:
     """Write ``rows()`` below ``folder`` unless that was done in full before; returns where they are.
 
@@ -186,14 +158,65 @@ def start_batch_sink(
     return start_batches(df, write_batch, checkpoint, trigger)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that :func:`start_batch_sink` has written: each micro-batch's last attempt."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+def _written(spark: SparkSession, path: str, schema: StructType, after: int = -1) -> DataFrame:
+    """Rows of the micro-batches later than ``after``, each from its last attempt, with their ``batch_id``."""
     placed = StructType([*schema]).add("batch_id", "long").add("attempt", "integer")
-    rows = spark.read.schema(placed).parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], placed).drop("attempt")
+    rows = spark.read.schema(placed).parquet(path).where(F.col("batch_id") > after)
     last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`start_batch_sink` has written: each micro-batch's last attempt."""
+    return _written(spark, path, schema).drop("batch_id")
+
+
+def start_upsert_log(
+    df: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: str | None = None, snapshot_every: int = 50
+) -> StreamingQuery:
+    """Write an update-mode stream of one row per changed key as a log.
+
+    Every ``snapshot_every`` micro-batches the latest rows of all keys are
+    written too, so that reading the log doesn't take longer as it grows.
+    """
+    schema = df.schema
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_once(spark, f"{path}/changes/batch_id={batch_id}", lambda: batch)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_once(spark, f"{path}/snapshots/batch_id={batch_id}", lambda: read_upsert_log(spark, path, keys, schema))
+
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(writer, trigger).start()
+
+
+def _last_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """The last snapshot that was written in full, and the micro-batch that wrote it."""
+    files, found = _file_system(spark, f"{path}/snapshots")
+    if not files.exists(found):
+        return None
+    ids = (int(s.getPath().getName().removeprefix("batch_id=")) for s in files.listStatus(found))
+    for batch_id in sorted(ids, reverse=True):
+        try:
+            return batch_id, spark.read.parquet(write_once(spark, f"{path}/snapshots/batch_id={batch_id}"))
+        except FileNotFoundError:
+            continue
+    return None
+
+
+def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest row per key of an upsert log; an empty table if nothing was written yet."""
+    snapshot = _last_snapshot(spark, path)
+    if snapshot is None:
+        rows = _written(spark, f"{path}/changes", schema)
+    else:
+        at, earlier = snapshot
+        rows = _written(spark, f"{path}/changes", schema, after=at).unionByName(earlier.withColumn("batch_id", F.lit(at).cast("long")))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "batch_id").alias("_latest"))
+    return latest.select("_latest.*")
 
 
 def await_done(query: StreamingQuery) -> StreamingQuery:

@@ -12,7 +12,8 @@ shrinks fails the query.
 
 Reading happens on the executors, one input partition per byte range of at
 most ``maxBytesPerPartition`` per file, so the folder must be on a file
-system all executors can read.
+system all executors can read: a mounted path, or a URI that
+``pyarrow.fs.FileSystem.from_uri`` knows, such as ``hdfs://`` or ``s3://``.
 
 Usage::
 
@@ -22,10 +23,13 @@ Usage::
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SCHEMA = "shard int, offset bigint, value string"
@@ -40,13 +44,17 @@ class TailRange(InputPartition):
         self.path, self.shard, self.start, self.end = path, shard, start, end
 
 
-def _shards(folder: str) -> dict[str, str]:
-    found = {}
-    for name in os.listdir(folder):
-        m = NAME.match(name)
-        if m:
-            found[str(int(m.group(1)))] = os.path.join(folder, name)
-    return found
+def _place(folder: str) -> tuple[fs.FileSystem, str]:
+    """The folder's file system, and its path there."""
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder.removeprefix("file:")
+
+
+def _shards(folder: str) -> dict[str, fs.FileInfo]:
+    files, path = _place(folder)
+    named = ((NAME.match(info.base_name), info) for info in files.get_file_info(fs.FileSelector(path)))
+    return {str(int(m.group(1))): info for m, info in named if m}
 
 
 def _line_start(f, pos: int) -> int:
@@ -63,20 +71,27 @@ def _line_start(f, pos: int) -> int:
     return 0
 
 
-def read_range(path: str, shard: int, start: int, end: int) -> Iterator[tuple[int, int, str]]:
-    """Complete lines whose ``\\n`` lies in ``[start, end)`` of ``path``."""
-    with open(path, "rb") as f:
-        begin = _line_start(f, start)
-        f.seek(begin)
-        data = f.read(end - begin)
-    at = begin
-    parts = data.split(b"\n")
-    for raw in parts[:-1]:
-        text = raw.decode("utf-8", errors="replace")
-        if text.endswith("\r"):
-            text = text[:-1]
-        yield shard, at, text
-        at += len(raw) + 1
+def _after_breaks(data: bytes) -> np.ndarray:
+    """The position after each ``\\n``."""
+    return np.flatnonzero(np.frombuffer(data, "uint8") == ord("\n")) + 1
+
+
+def read_range(f, shard: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
+    """Complete lines whose ``\\n`` lies in ``[start, end)`` of the open file ``f``."""
+    begin = _line_start(f, start)
+    f.seek(begin)
+    data = f.read(end - begin)
+    text = data.decode("utf-8", errors="replace").encode()
+    ends = _after_breaks(text)
+    if not len(ends):
+        return
+    bounds = pa.py_buffer(np.concatenate([[0], ends]).astype("int32"))
+    lines = pa.StringArray.from_buffers(len(ends), bounds, pa.py_buffer(text))
+    offsets = begin + np.concatenate([[0], _after_breaks(data)[:-1]])
+    yield pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(shard, pa.int32()), len(ends)), pa.array(offsets, pa.int64()), pc.replace_substring_regex(lines, r"\r?\n\z", "")],
+        names=["shard", "offset", "value"],
+    )
 
 
 class FileTailReader(DataSourceStreamReader):
@@ -88,12 +103,11 @@ class FileTailReader(DataSourceStreamReader):
         return {"files": {}}
 
     def latestOffset(self) -> dict:
-        sizes = {shard: os.path.getsize(p) for shard, p in _shards(self.folder).items()}
-        return {"files": sizes}
+        return {"files": {shard: info.size for shard, info in _shards(self.folder).items()}}
 
     def partitions(self, start: dict, end: dict) -> list[TailRange]:
         before, after = start.get("files", {}), end.get("files", {})
-        paths = _shards(self.folder)
+        found = _shards(self.folder)
         parts = []
         for shard, stop in sorted(after.items(), key=lambda kv: int(kv[0])):
             begin = int(before.get(shard, 0))
@@ -102,18 +116,19 @@ class FileTailReader(DataSourceStreamReader):
             pos = begin
             while pos < stop:
                 nxt = min(stop, pos + self.max_bytes)
-                parts.append(TailRange(paths[shard], int(shard), pos, nxt))
+                parts.append(TailRange(found[shard].path, int(shard), pos, nxt))
                 pos = nxt
         for shard, begin in before.items():
             if shard not in after:
                 raise RuntimeError(f"file of shard {shard} disappeared after {begin} bytes")
         return parts
 
-    def read(self, partition: TailRange) -> Iterator[tuple[int, int, str]]:
-        size = os.path.getsize(partition.path)
-        if size < partition.end:
-            raise RuntimeError(f"file {partition.path} shrank below {partition.end} bytes")
-        return read_range(partition.path, partition.shard, partition.start, partition.end)
+    def read(self, partition: TailRange) -> Iterator[pa.RecordBatch]:
+        files, _ = _place(self.folder)
+        with files.open_input_file(partition.path) as f:
+            if f.size() < partition.end:
+                raise RuntimeError(f"file {partition.path} shrank below {partition.end} bytes")
+            yield from read_range(f, partition.shard, partition.start, partition.end)
 
     def commit(self, end: dict) -> None:
         return None

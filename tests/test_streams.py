@@ -75,9 +75,20 @@ def test_upsert_log_gives_final_counts(spark, scratch):
             _deliver(spark, src, nid, group, nid)
             nid += len(group)
         counts = tokenize(_stream(spark, src), " ", token="word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        await_done(start_upsert_log(counts, out, ck))
+        await_done(start_upsert_log(counts, ["word"], out, ck))
     batch = tokenize(_batch_lines(spark), " ", token="word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    assert rows(read_upsert_log(spark, out, ["word"])) == rows(batch)
+    assert rows(read_upsert_log(spark, out, ["word"], counts.schema)) == rows(batch)
+
+
+def test_a_snapshot_stands_in_for_the_changes_before_it(spark, scratch):
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    for i, word in enumerate("abcab"):
+        _deliver(spark, src, i, [word], i)
+    counts = _stream(spark, src).groupBy("value").agg(F.count(F.lit(1)).alias("count"))
+    await_done(start_upsert_log(counts, ["value"], out, ck, snapshot_every=2))
+    for old in Path(out, "changes").glob("batch_id=[0-3]/attempt=0/*.parquet"):
+        old.write_bytes(b"made unreadable")
+    assert rows(read_upsert_log(spark, out, ["value"], counts.schema)) == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_marker_lines_quarantined_and_counted_once_after_restart(spark, scratch):
@@ -90,9 +101,9 @@ def test_marker_lines_quarantined_and_counted_once_after_restart(spark, scratch)
         good, bad = quarantine_marker(_stream(spark, src), "halt")
         side = start_file_sink(bad, qpath, qck)
         counts = good.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("count"))
-        await_done(start_upsert_log(counts, out, ck))
+        await_done(start_upsert_log(counts, ["line"], out, ck))
         await_done(side)
-    assert rows(read_upsert_log(spark, out, ["line"])) == [("spark", 3)]
+    assert rows(read_upsert_log(spark, out, ["line"], counts.schema)) == [("spark", 3)]
     assert [r["value"] for r in spark.read.parquet(qpath).collect()] == ["halt now"]
 
 
