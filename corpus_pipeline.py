@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)``: the documents that the stage before
 it kept, and the folder of stored tables.  All but the last return documents
-with the columns they came with.
+with the columns they came with; the mixture adds ``copy``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkit.llm.decontaminate import without_leaks
 from streamkit.llm.mixture import mix_sources
@@ -18,6 +19,9 @@ from streamkit.llm.simhash import one_of_each
 from streamkit.llm.stored import stored
 from streamkit.llm.token_files import token_index
 
+#: Another seed gives another order of the training data.
+ORDER_SEED = 7
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -36,13 +40,14 @@ def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and thin out sources towards even shares, in random order; copies share their ``doc_id``."""
-    return mix_sources(docs).select(*docs.columns)
+    """Repeat and thin out sources towards even shares, in random order; ``copy`` tells a document's copies apart."""
+    return mix_sources(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the documents as token files and return where each one lies in them."""
-    return token_index(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Write the documents as token files, sources and copies well mixed, and return where each one lies in them."""
+    place = F.xxhash64(F.lit(ORDER_SEED), "doc_id", "text", "copy")
+    return token_index(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=[place])
 
 
 STAGES = [

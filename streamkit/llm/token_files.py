@@ -1,7 +1,7 @@
 """Texts as files of token ids, and the way back.
 
-A folder of token files holds the ids of whole documents in ascending
-``doc_id`` order.  Files are Parquet, so any storage that Spark reaches can
+A folder of token files holds the ids of whole documents, in ascending
+``doc_id`` order unless another is asked for.  Files are Parquet, so any storage that Spark reaches can
 hold them and a lost task leaves no half-written file.  Each row is a run of
 documents: ``file`` and ``first`` place it (its file's number, and the ids
 before it in that file), ``doc_ids`` and ``lengths`` describe its documents,
@@ -12,12 +12,12 @@ and ``data`` with ``block_starts`` are their ids in packed blocks (see
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkit.llm import blocks
@@ -25,16 +25,21 @@ from streamkit.llm.encoder import encoder
 from streamkit.session import fresh_dir, ship_package
 
 END_ID = 1
+#: By id; rows that repeat one are ordered by text.
+BY_ID = ("doc_id", "text")
 #: A run of documents is closed once it has this many ids.
 RUN_IDS = 1 << 19
 _RUN = "file int, first long, doc_ids array<long>, lengths array<int>, block_starts array<long>, data binary"
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: Sequence[Column | str] = BY_ID
+) -> None:
     """Encode ``text`` of every row of ``docs`` and write the ids to a new folder ``path``.
 
-    ``end_id`` follows each document.  Null texts count as empty.  Rows with a
-    null ``doc_id`` come first; rows that repeat one are written each, ordered by text.
+    ``end_id`` follows each document.  Null texts count as empty.  Documents lie
+    in ascending ``order``, nulls first, and rows that repeat a ``doc_id`` are
+    written each.  Files are cut by the first column of ``order``.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -65,7 +70,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if held:
             yield run()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange(order[0]).sortWithinPartitions(*order).select("doc_id", "text")
     ordered.mapInArrow(runs, _RUN).write.parquet(path)
 
 
@@ -105,14 +110,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def token_index(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_index(docs: DataFrame, tokenizer_file: str, order: Sequence[Column | str] = BY_ID) -> DataFrame:
     """Write ``docs`` as token files in the shared folder, and describe each document as read back.
 
-    Returns ``(doc_id, start, n_tokens, ids_crc32)``; the last is the unsigned
+    See :func:`write_tokens` for ``order``.  Returns ``(doc_id, start, n_tokens, ids_crc32)``; the last is the unsigned
     CRC-32 of the document's ids as little-endian unsigned 32-bit integers.
     """
     path = fresh_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file)
+    write_tokens(docs, path, tokenizer_file, order=order)
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
