@@ -15,8 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.llm.columns import let
 from streamkit.llm.stored import stored
 
+#: Larger rates are drawn in parts: from about 745 on, ``exp(-rate)`` is 0 and nothing is left to invert.
+MOST_RATE = 500
+
 
 def uniform(*columns: Column | str, seed: int = 0) -> Column:
     """A number from 0 up to but not including 1, hashed from ``columns``; 52 bits are even."""
@@ -26,7 +30,7 @@ def uniform(*columns: Column | str, seed: int = 0) -> Column:
 def poisson(rate: Column, u: Column) -> Column:
     """The smallest ``k`` at which a Poisson distribution of mean ``rate`` reaches more than ``u``.
 
-    ``rate`` may be up to 700; null gives 0.
+    ``rate`` may be up to 700, see :func:`draw` for more; null gives 0.
     """
     most = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")  # beyond it lies less than a double can tell from 0
     start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("reached"), F.lit(0).alias("k"))
@@ -39,6 +43,23 @@ def poisson(rate: Column, u: Column) -> Column:
     return F.coalesce(F.aggregate(F.sequence(F.lit(1), most), start, step, lambda at: at.k), F.lit(0))
 
 
+
+def draw(rate: Column, *columns: Column | str, seed: int = 0) -> Column:
+    """A Poisson number of mean ``rate``, however large, hashed from ``columns``; null gives 0.
+
+    The sum of independent Poisson numbers is one too, and its mean is the sum
+    of theirs, so a large rate is drawn in equal parts.
+    """
+    parts = F.greatest(F.ceil(rate / MOST_RATE), F.lit(1)).cast("int")
+
+    def total(part_rate: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + poisson(part_rate, uniform(part, *columns, seed=seed))
+        )
+
+    return let(rate / parts, total)
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5) -> DataFrame:
     """``(source, rate)``: how often each source's documents repeat on average.
 
@@ -73,7 +94,7 @@ def mix_sources(
     # stored, so that Spark knows how small it is and doesn't move all texts by source to join it
     rates = stored(repetition_rates(docs, weights, temperature).toDF("__source", "__rate"), "source-rates")
     drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), poisson(F.col("__rate"), uniform("doc_id", "text", seed=seed))))
+        "copy", F.explode(F.sequence(F.lit(0), draw(F.col("__rate"), "doc_id", "text", seed=seed)))
     )
     place = uniform("doc_id", "copy", seed=seed + 1)
     mixed = drawn.where("copy > 0").withColumn("__place", place).repartition("__place").sortWithinPartitions("__place")

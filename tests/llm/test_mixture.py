@@ -7,7 +7,7 @@ import math
 from odd_rows import odd_documents
 from pyspark.sql import functions as F
 
-from streamkit.llm.mixture import mix_sources, poisson
+from streamkit.llm.mixture import draw, mix_sources, poisson
 
 
 def test_draw_inverts_the_distribution(spark):
@@ -22,6 +22,21 @@ def test_draw_inverts_the_distribution(spark):
         assert r.k == k
 
 
+
+def test_large_rates_keep_their_mean_and_spread(spark):
+    rates = spark.createDataFrame([(r,) for r in (0.5, 499.0, 800.0, 2000.0)], "rate double")
+    drawn = rates.crossJoin(spark.range(400)).select("rate", draw(F.col("rate"), "id", seed=5).alias("k"))
+    for r in drawn.groupBy("rate").agg(F.avg("k").alias("mean"), F.var_samp("k").alias("spread")).collect():
+        assert abs(r["mean"] - r.rate) < 5 * math.sqrt(r.rate / 400)
+        assert 0.6 < r.spread / r.rate < 1.4
+
+
+def test_one_short_text_fills_its_share(spark):
+    texts = [(1, "x" * 10, "small"), *((i, "y" * 1000, "large") for i in range(2, 42))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    assert abs(mix_sources(docs, {"small": 1, "large": 1}).where("source = 'small'").count() - 2000) < 250
+
+
 def test_sources_reach_their_weights(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source")
