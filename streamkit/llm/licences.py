@@ -1,15 +1,18 @@
 """Find licence notices in texts.
 
-A notice rarely stands alone: it is one line or paragraph among others, set in
-its own way.  Each line, and each paragraph of several lines, is normalised to
+A notice rarely stands alone: it is a line or paragraph among others, or a few
+words within one, set in its own way.  Each line, each paragraph of several
+lines, and each run of words about as long as a template is normalised to
 lower-case words and compared to licence templates by the Dice coefficient of
 their sets of word pairs: twice the shared pairs over the pairs of both.  Since
-that can't reach the threshold when one set is much larger, templates of other
-sizes are passed over before any pair is compared.
+that can't reach the threshold when too few pairs of a template occur, most
+texts are passed over by one search for a few of them, and runs are only
+compared where they start with a pair of their template.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,10 @@ from streamkit.llm.columns import let
 #: The least Dice coefficient at which a passage is a licence's notice.
 LEAST = 0.8
 
+_GAP = r"[^\p{L}\p{N}]+"
+_BLANK_LINE = r"\n[^\S\n]*\n"
+_MARK = "\x00"
+
 #: Notices by licence (SPDX identifiers where there are any), as projects commonly print them.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
@@ -82,7 +89,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), _GAP), "")
+
+
+def _excerpt(text: str, start: str, end: str) -> Column:
+    """``text`` from its word number ``start`` to the one after number ``end``, as it is written."""
+    words, gaps = F.array_remove(F.split(text, _GAP), ""), F.split(text, r"[\p{L}\p{N}]+")
+    length = F.col(end) - F.col(start) + 2
+    parts = F.arrays_zip(F.slice(gaps, F.col(start) + 1, length).alias("gap"), F.slice(words, F.col(start) + 1, length).alias("word"))
+    return F.array_join(F.transform(parts, lambda p, i: F.when(i == 0, p["word"]).otherwise(F.concat(p["gap"], p["word"]))), "")
 
 
 def _pairs(words: Column) -> Column:
@@ -93,28 +108,101 @@ def _pairs(words: Column) -> Column:
 
 def _passages(text: Column) -> Column:
     """A text's lines, and its paragraphs of more than one line."""
-    several = F.filter(F.split(text, r"\n[^\S\n]*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
+    several = F.filter(F.split(text, _BLANK_LINE), lambda p: F.contains(F.trim(p), F.lit("\n")))
     return F.concat(F.split(text, "\n"), several)
 
 
-def _templates(spark, notices: Mapping[str, Sequence[str]]) -> list[tuple[str, list[str]]]:
-    """Each notice's licence and word pairs, normalised as texts are."""
+def _templates(spark, notices: Mapping[str, Sequence[str]]) -> list[tuple[str, list[str], int]]:
+    """Each notice's licence, distinct word pairs and length in pairs, normalised as texts are."""
     rows = spark.createDataFrame([(name, text) for name, texts in notices.items() for text in texts], "name string, text string")
-    return [(r.name, r.pairs) for r in rows.select("name", let(_words(F.col("text")), _pairs).alias("pairs")).collect() if r.pairs]
+    words = _words(F.col("text"))
+    found = rows.select("name", let(words, _pairs).alias("pairs"), (F.size(words) - 1).alias("length")).collect()
+    return [(r.name, r.pairs, r.length) for r in found if r.pairs]
 
 
-def find_licences(docs: DataFrame, notices: Mapping[str, Sequence[str]] = TEMPLATES, least: float = LEAST) -> DataFrame:
-    """``(doc_id, licence, similarity, passage)`` for each line or paragraph of ``docs`` that is a licence's notice.
+def _hint(known: list[tuple[str, list[str], int]], reach: float) -> str:
+    """A pattern that occurs in every lower-case text with a notice.
+
+    A notice has at least ``1 / reach`` of a template's pairs, so of any few
+    more than may be missing one is there; long pairs are the rarest.
+    """
+    after: dict[str, set[str]] = {}
+    for _, pairs, _ in known:
+        may_miss = len(pairs) - math.ceil(len(pairs) / reach - 1e-9)
+        for pair in sorted(pairs, key=len, reverse=True)[: may_miss + 1]:
+            first, second = pair.split(" ")
+            after.setdefault(first, set()).add(second)
+    either = "|".join(f"{first}{_GAP}(?:{'|'.join(sorted(seconds))})" for first, seconds in sorted(after.items()))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{either})(?![\p{{L}}\p{{N}}])"
+
+
+def _windows(pairs: Column, templates: Column, all_pairs: list[str], reach: float, least: float) -> Column:
+    """The runs of ``pairs`` that are notices, of overlapping ones the most similar.
+
+    A run starts at a pair of its template and is as long as the template, or
+    longer up to ``reach`` times and then ends at such a pair.  Shorter runs
+    would drop the words that tell versions apart; only the text's end cuts one.
+    """
+
+    def of(known_at: Column, t: Column) -> Column:
+        places = F.filter(known_at, lambda i: F.array_contains(t["pairs"], F.get(pairs, i)))
+        needed = F.ceil(t["size"] / reach - 1e-9).cast("int")
+
+        def from_each(places: Column) -> Column:
+            def to_each(start: Column) -> Column:
+                full = F.least(start + t["length"], F.size(pairs)) - 1
+                last = start + F.floor(t["length"] * reach).cast("int") - 1
+                near = F.filter(places, lambda i: i.between(start, last))
+                ends = F.array_distinct(F.transform(near, lambda i: F.greatest(i, full)))
+
+                def run(end: Column) -> Column:
+                    def scored(own: Column) -> Column:
+                        similarity = 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + t["size"])
+                        return F.struct(
+                            similarity.alias("similarity"), t["name"].alias("licence"), (-start).alias("back"), start.alias("start"), end.alias("end")
+                        )
+
+                    return let(F.array_distinct(F.slice(pairs, start + 1, end - start + 1)), scored)
+
+                return F.when(F.size(near) >= needed, F.transform(ends, run))
+
+            runs = F.filter(F.transform(places, to_each), lambda r: r.isNotNull())
+            return F.filter(F.flatten(runs), lambda r: r["similarity"] >= least)
 
-    ``notices`` gives the known notices by licence; of those at ``least`` or
-    more the most similar one names the licence, the later name if two are
-    equally so.  ``docs`` needs ``doc_id`` and ``text``, and repeated rows
-    are each searched.  Null, empty and one-word texts hold no notice.
+        return F.when(F.size(places) >= needed, let(places, from_each))
+
+    def apart(runs: Column) -> Column:
+        def add(kept: Column, run: Column) -> Column:
+            meets = F.exists(kept, lambda k: (k["start"] <= run["end"] + 1) & (run["start"] <= k["end"] + 1))
+            return F.when(meets, kept).otherwise(F.array_append(kept, run))
+
+        return F.aggregate(F.reverse(F.array_sort(runs)), F.slice(runs, 1, 0), add)
+
+    def search(known_at: Column) -> Column:
+        found = F.filter(F.transform(templates, lambda t: of(known_at, t)), lambda r: r.isNotNull())
+        return let(F.flatten(found), apart)
+
+    places = F.sequence(F.lit(0), F.size(pairs) - 1)
+    return F.when(F.size(pairs) > 0, let(F.filter(places, lambda i: F.get(pairs, i).isin(all_pairs)), search))
+
+
+def find_licences(docs: DataFrame, notices: Mapping[str, Sequence[str]] = TEMPLATES, least: float = LEAST) -> DataFrame:
+    """``(doc_id, licence, similarity, passage)`` for each passage of ``docs`` that is a licence's notice.
+
+    A passage is a line, a paragraph, or a run of words among others; a run in
+    a line or paragraph that is a notice as a whole counts only if it names
+    another licence.  ``notices`` gives the known notices by licence; of those
+    at ``least`` or more the most similar one names the licence, the later name
+    if two are equally so.  ``docs`` needs ``doc_id`` and ``text``, and repeated
+    rows are each searched.  Null, empty and one-word texts hold no notice.
     """
     known = _templates(docs.sparkSession, notices)
-    sizes = [len(pairs) for _, pairs in known]
+    sizes = [len(pairs) for _, pairs, _ in known]
     templates = F.array(
-        *(F.struct(F.lit(name).alias("name"), F.lit(pairs).alias("pairs"), F.lit(len(pairs)).alias("size")) for name, pairs in known)
+        *(
+            F.struct(F.lit(name).alias("name"), F.lit(pairs).alias("pairs"), F.lit(len(pairs)).alias("size"), F.lit(length).alias("length"))
+            for name, pairs, length in known
+        )
     )
     reach = (2 - least) / least  # one set may be this many times larger than the other
 
@@ -127,12 +215,39 @@ def find_licences(docs: DataFrame, notices: Mapping[str, Sequence[str]] = TEMPLA
 
         return F.array_max(F.transform(near, similarity))
 
-    def of(words: Column) -> Column:
-        return F.when(F.size(words) > min(sizes) / reach, let(_pairs(words), best))
+    def whole(passage: Column) -> Column:
+        def of(words: Column) -> Column:
+            return F.when(F.size(words) > min(sizes) / reach, let(_pairs(words), best))
+
+        return let(_words(passage), of)
+
+    hinted = docs.where(F.lower("text").rlike(_hint(known, reach))).select("doc_id", "text")
+    passages = hinted.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
+    found = passages.withColumn("best", whole(F.col("passage"))).where(F.col("best.similarity") >= least)
+    found = found.select("doc_id", "best.licence", "best.similarity", "passage")
+
+    def marked(passage: Column, otherwise: Column) -> Column:
+        return F.when(whole(passage)["similarity"] >= least, F.concat(F.lit(_MARK), passage, F.lit(_MARK))).otherwise(otherwise)
+
+    def by_line(paragraph: Column) -> Column:
+        lines = F.array_join(F.transform(F.split(paragraph, "\n"), lambda line: marked(line, line)), "\n")
+        return F.when(F.contains(F.trim(paragraph), F.lit("\n")), marked(paragraph, lines)).otherwise(lines)
+
+    paragraphs = F.split(F.translate("text", _MARK, " "), _BLANK_LINE)
+    pieces = F.split(F.array_join(F.transform(paragraphs, by_line), "\n\n"), _MARK)  # every second one was marked
+    pieces = hinted.select("doc_id", F.posexplode(pieces).alias("place", "piece"))
+    pieces = pieces.where(F.lower("piece").rlike(_hint(known, reach)))
+    all_pairs = sorted({pair for _, pairs, _ in known for pair in pairs})
+
+    def runs(words: Column) -> Column:
+        later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+        pairs = F.transform(later, lambda w, i: F.concat(F.get(words, i), F.lit(" "), w))
+        return let(pairs, lambda p: _windows(p, templates, all_pairs, reach, least))
 
-    passages = docs.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
-    found = passages.withColumn("best", let(_words(F.col("passage")), of)).where(F.col("best.similarity") >= least)
-    return found.select("doc_id", "best.licence", "best.similarity", "passage")
+    within = pieces.select("doc_id", "place", "piece", F.explode(let(_words(F.col("piece")), runs)).alias("run"))
+    named = F.when(F.col("place") % 2 == 1, whole(F.col("piece"))["licence"])
+    within = within.where(~F.col("run.licence").eqNullSafe(named))
+    return found.unionByName(within.select("doc_id", "run.licence", "run.similarity", _excerpt("piece", "run.start", "run.end").alias("passage")))
 
 
 def document_licences(spark, folder: str) -> DataFrame:

@@ -41,6 +41,29 @@ def test_notices_are_found_in_any_setting(spark):
     assert find_licences(docs.where("false")).count() == 0
 
 
+
+def test_notices_are_found_among_other_words(spark):
+    warranty = "The software is provided as is, without warranty of any kind, express or implied, including but not limited to fitness for a purpose."
+    header = "\n#\n".join(["# Copyright (c) 2023 Example", *(re.sub(r"(.{1,60})(?:\s|$)", r"# \1\n", n).strip() for n in TEMPLATES["MIT"][2:]), f"# {warranty}"])
+    texts = {
+        "Copyright 2023 Example Ltd. All rights reserved.": [("All rights reserved", "All rights reserved")],
+        "This article is licensed under CC BY 4.0.": [("CC-BY-4.0", "licensed under CC BY 4.0")],
+        "We wrote this last year. Released under\nthe MIT License. Enjoy it.": [("MIT", "Released under\nthe MIT License")],
+        "Ours, licensed under CC BY-NC 4.0. All rights reserved. Really.": [
+            ("All rights reserved", "All rights reserved"),
+            ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
+        ],
+        f"All rights reserved. {TEMPLATES['Apache-2.0'][2]}": [("All rights reserved", "All rights reserved")],
+        "This text is licensed under CC BY-NC 3.0, not a later one.": [],
+        "She said that all the rights were reserved for the heirs.": [],
+    }
+    docs = spark.createDataFrame([*enumerate(texts), (99, header)], "doc_id long, text string")
+    got = find_licences(docs).collect()
+    for i, (text, expected) in enumerate(texts.items()):
+        assert sorted((r.licence, r.passage) for r in got if r.doc_id == i and r.passage != text) == expected
+    assert [(r.licence, r.passage.split()[0]) for r in got if r.doc_id == 99] == [("MIT", "Permission"), ("MIT", "The")]
+
+
 def test_own_notices_and_threshold(spark):
     docs = odd_documents(spark, "house rules apply to this text", "house rules apply")
     found = find_licences(docs, {"House": ["House rules apply to all text"]}, least=0.5).collect()
