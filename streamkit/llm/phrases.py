@@ -111,16 +111,18 @@ class _PhraseCounter:
 
     def runs(self, most: int = 0) -> Iterator[pa.RecordBatch]:
         """Hand over subtrees as sorted runs until each language has at most ``most`` phrases left."""
-        words = None
+        words = pa.array(self._numbers, pa.binary())
+        ranks = np.empty(len(words), np.int64)
+        ranks[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
         for lang, trie in self._tries.items():
             taken = list(trie.take(most))
             if taken:
-                words = words or pa.array(self._numbers, pa.binary())
-                ids = np.concatenate([phrases for phrases, _ in taken])
-                columns = [words.take(pa.array(column)) for column in ids.T]
+                ids, counts = (np.concatenate(part) for part in zip(*taken, strict=True))
+                order = np.lexsort(ranks[ids].T[::-1])
+                columns = [words.take(pa.array(column)) for column in ids[order].T]
                 phrases = pc.binary_join_element_wise(*columns, b" ") if len(columns) > 1 else columns[0]
-                run = pa.table({"phrase": phrases.cast(pa.string()), "count": np.concatenate([c for _, c in taken])})
-                run = run.sort_by("phrase").add_column(0, "lang", pa.array([lang] * len(run), pa.string()))
+                langs = pa.DictionaryArray.from_arrays(np.zeros(len(ids), np.int32), [lang]).cast(pa.string())
+                run = pa.table({"lang": langs, "phrase": phrases.cast(pa.string()), "count": counts[order]})
                 yield from run.to_batches(max_chunksize=100_000)
 
 

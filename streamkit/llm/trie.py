@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -56,19 +57,23 @@ class HatTrie:
     def take(self, most: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Remove whole subtrees, the largest first, until at most ``most`` phrases are left.
 
-        Gives the phrases of each, one per row, and their counts.
+        Gives their phrases, one per row, with their counts.
         """
         left = len(self)
+        found: dict[int, list[tuple[list[int], Counter]]] = {}
         for word in sorted(self._top, key=lambda w: -_size(self._top[w])):
             if left <= most:
-                return
+                break
             below = self._top.pop(word)
             left -= _size(below)
-            lead = [word] if self._length > 1 else []
-            for path, counts in _containers(below, lead):
-                rest = _unpack(np.fromiter(counts.keys(), np.int64, len(counts)), self._length - len(path))
-                heads = np.tile(np.array(path, np.int64), (len(rest), 1))
-                yield np.hstack([heads, rest]), np.fromiter(counts.values(), np.int64, len(counts))
+            for path, counts in _containers(below, [word] if self._length > 1 else []):
+                found.setdefault(len(path), []).append((path, counts))
+        for depth, containers in found.items():
+            sizes = [len(counts) for _, counts in containers]
+            heads = np.repeat(np.array([path for path, _ in containers], np.int64).reshape(len(sizes), depth), sizes, axis=0)
+            packed = np.fromiter(chain.from_iterable(counts for _, counts in containers), np.int64, sum(sizes))
+            counted = np.fromiter(chain.from_iterable(c.values() for _, c in containers), np.int64, sum(sizes))
+            yield np.hstack([heads, _unpack(packed, self._length - depth)]), counted
 
 
 def _pack(rests: np.ndarray) -> np.ndarray:
