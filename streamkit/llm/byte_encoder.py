@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +12,8 @@ from streamkit.llm.encoder import BYTE_CHARACTERS
 
 #: A single space between two marks always begins a token of its own, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+#: What may stand before a word, as the vocabulary writes it.
+_BEFORE = {"": "", " ": chr(BYTE_CHARACTERS[ord(" ")])}
 
 
 class ByteEncoder:
@@ -26,36 +29,39 @@ class ByteEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
-        self._model, self._most, self._known = self._tokenizer.model, most, {}
+        self._model, self._most = self._tokenizer.model, most
+        self._known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}  # by what stands before the word
 
-    def _whole(self, text: str) -> bytes:
-        """The ids of ``text``, two bytes each."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    def _word(self, word: str, space: str) -> bytes:
+        """The ids of ``word`` after ``space``, two bytes each.
 
-    def _after_space(self, word: str) -> bytes:
-        """The ids of ``word`` with a space before it; plain letters, perhaps with a mark after them, go to the model at once."""
-        ids = self._known.get(word)
+        A single line break between two marks is a token of its own, and so is a
+        mark after plain letters; plain letters go to the model at once.
+        """
+        known = self._known[space]
+        ids = known.get(word)
         if ids is None:
-            letters = word[:-1] if word[-1] in ".,!?;:" else word
+            letters = word[:-1] if word[-1] in ".,!?;:" and len(word) > 1 else word
             if not letters.isalpha() or max(letters) > "ɏ":
-                ids = self._whole(" " + word)
+                line, _, rest = word.partition("\n")
+                if line and rest and not line[-1].isspace() and not rest[0].isspace():
+                    ids = self._word(line, space) + self._word("\n", "") + self._word(rest, "")
+                else:
+                    ids = array("H", self._tokenizer.encode(space + word, add_special_tokens=False).ids).tobytes()
             elif letters is not word:
-                ids = self._after_space(letters) + self._whole(word[-1])
+                ids = self._word(letters, space) + self._word(word[-1], "")
             else:
-                marks = f" {word}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                ids = np.array([token.id for token in self._model.tokenize(marks)], "<u2").tobytes()
-            if len(self._known) >= self._most:
-                self._known = {}
+                marks = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                ids = array("H", [token.id for token in self._model.tokenize(_BEFORE[space] + marks)]).tobytes()
+            if len(known) >= self._most:
+                known.clear()
             if len(word) <= 64:
-                self._known[word] = ids
+                known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 16-bit integers; none for null and empty texts."""
         first, *words = _CUT.split(text or "")
-        known = self._known
-        try:
-            ids = b"".join([known[word] for word in words])
-        except KeyError:
-            ids = b"".join([self._after_space(word) for word in words])
-        return np.frombuffer((self._whole(first) if first else b"") + ids, "<u2")
+        known, find = self._known[" "], self._word
+        ids = b"".join([known[word] if word in known else find(word, " ") for word in words])
+        return np.frombuffer((find(first, "") if first else b"") + ids, np.uint16)
