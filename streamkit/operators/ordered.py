@@ -121,8 +121,7 @@ def _partitioned(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
-    ranges: int | None,
-    bounds: Sequence | None,
+    bounds: Sequence,
     distinct_by: Sequence[str] | None,
 ) -> DataFrame:
     """Rows with their order range, shuffled by ``(keys, range)``.
@@ -132,7 +131,7 @@ def _partitioned(
     they are dropped there, after the same shuffle, instead of in a shuffle
     of their own.
     """
-    ranged = with_ranges(df, order_col, ranges, bounds).repartition(*keys, RANGE)
+    ranged = with_ranges(df, order_col, bounds=bounds).repartition(*keys, RANGE)
     return ranged.dropDuplicates([*keys, RANGE, *distinct_by]) if distinct_by else ranged
 
 
@@ -164,7 +163,9 @@ def running(
     """
     keys = list(keys)
     order = list(order)
-    ranged = _partitioned(df, keys, order[0], ranges, bounds, distinct_by)
+    if bounds is None:  # once: approximate cut points may differ when computed again, and rows and totals must agree
+        bounds = range_bounds(df, order[0], ranges or default_ranges(df))
+    ranged = _partitioned(df, keys, order[0], bounds, distinct_by)
     end = -1 if exclusive else Window.currentRow
     local_w = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
@@ -181,7 +182,7 @@ def running(
         work_dir(df.sparkSession)
         local = tagged = local.checkpoint()
     else:
-        tagged = with_ranges(df, order[0], ranges, bounds)
+        tagged = with_ranges(df, order[0], bounds=bounds)
     totals = tagged.groupBy(*keys, RANGE).agg(
         *[
             (_local(kind, as_col(c)) if kind != "first" else F.min_by(as_col(c), F.struct(*order))).alias(f"_total_{name}")
@@ -239,7 +240,9 @@ def session_totals(
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
-    ranged = _partitioned(df, keys, time_col, ranges, bounds, distinct_by)
+    if bounds is None:
+        bounds = range_bounds(df, time_col, ranges or default_ranges(df))
+    ranged = _partitioned(df, keys, time_col, bounds, distinct_by)
     w = Window.partitionBy(*keys, RANGE).orderBy(*order)
     prev = F.lag(F.col(time_col)).over(w)
     marked = ranged.withColumn("_break", F.when(prev.isNull() | (F.col(time_col) - prev > gap), 1).otherwise(0))

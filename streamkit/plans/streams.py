@@ -48,12 +48,14 @@ from streamkit.streaming.io import (
     start_upsert_log,
     stream_table,
 )
-from streamkit.streaming.running import start_running
+from streamkit.streaming.running import running_stream
 from streamkit.streaming.state import live_sessions
 
 MARKER = "halt"
 # Files read per micro-batch; bounds what a micro-batch keeps in memory.
 MAX_FILES_PER_TRIGGER = 16
+#: Line ids hold the time of arrival in units of 2**-22 ms: about an hour of lines.
+STRETCH = 3_600_000 << 22
 #: The first and last millisecond of the years 1 to 9999.
 CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -85,10 +87,10 @@ def _space_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 # --- running counts with one row per token ------------------------------------------
 
-def _running(spark: SparkSession, run: Run, records: DataFrame, keys: list, order: list, aggs: list, schema: str) -> DataFrame:
-    totals, _ = run.side("totals")
-    await_done(start_running(records, keys, order, aggs, run.out, totals, run.checkpoint))
-    return read_batches(spark, run.out, StructType.fromDDL(schema))
+def _running(spark: SparkSession, run: Run, records: DataFrame, keys: list, order: list, aggs: list) -> DataFrame:
+    out = running_stream(records, keys, order, aggs, STRETCH)
+    await_done(start_file_sink(out, run.out, run.checkpoint))
+    return spark.read.schema(out.schema).parquet(run.out)
 
 
 def word_running_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -96,7 +98,7 @@ def word_running_count(spark: SparkSession, base: str, run_dir: str | None = Non
     run = Run(spark, "word_running_count", run_dir)
     tokens = _space_tokens(spark, base).select("line_id", "pos", "word")
     counted = [("total", "count", F.lit(1))]
-    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted, "line_id long, pos int, word string, total long")
+    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted).select("line_id", "pos", "word", "total")
 
 
 def word_record_reduce_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -106,7 +108,7 @@ def word_record_reduce_stream(spark: SparkSession, base: str, run_dir: str | Non
     q_path, q_check = run.side("quarantine")
     side = start_file_sink(parsed.filter(~F.col("ok")).select("line_id", "value", "reason"), q_path, q_check)
     valid = parsed.filter("ok").select("line_id", F.col("key").alias("word"), F.col("n").cast("bigint").alias("n"))
-    sums = _running(spark, run, valid, ["word"], ["line_id"], [("counts", "sum", "n")], "line_id long, word string, counts long")
+    sums = _running(spark, run, valid, ["word"], ["line_id"], [("counts", "sum", "n")])
     await_done(side)
     return sums.select("line_id", "word", "counts", render(WORD_RECORD, "word", "counts").alias("text"))
 
@@ -116,8 +118,7 @@ def bucket_total_stream(spark: SparkSession, base: str, run_dir: str | None = No
     run = Run(spark, "bucket_total_stream", run_dir)
     tokens = _space_tokens(spark, base).select("line_id", "pos", "word", bucket_of_bytes("word", BUCKETS).alias("bucket"))
     shared = [("label", "first", "word"), ("total", "count", F.lit(1))]
-    schema = "line_id long, pos int, word string, bucket int, label string, total long"
-    return _running(spark, run, tokens, ["bucket"], ["line_id", "pos"], shared, schema)
+    return _running(spark, run, tokens, ["bucket"], ["line_id", "pos"], shared)
 
 
 def stateful_word_running_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -125,7 +126,7 @@ def stateful_word_running_count(spark: SparkSession, base: str, run_dir: str | N
     run = Run(spark, "stateful_word_running_count", run_dir)
     tokens = _space_tokens(spark, base).select("line_id", "pos", "word")
     counted = [("count", "count", F.lit(1))]
-    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted, "line_id long, pos int, word string, count long")
+    return _running(spark, run, tokens, ["word"], ["line_id", "pos"], counted).select("line_id", "pos", "word", "count")
 
 
 # --- latest totals (update mode) --------------------------------------------------------

@@ -7,6 +7,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from streamkit.operators import ordered
 from streamkit.operators.ordered import row_numbers, running
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -103,3 +104,17 @@ def test_copies_of_a_row_count_once(spark):
     rows = spark.createDataFrame([("a", i) for i in range(400)] * 2, "k string, id long")
     got = running(rows, ["k"], ["id"], [("n", "count", "id")], ranges=8, distinct_by=["id"])
     assert sorted((r.id, r.n) for r in got.collect()) == [(i, i + 1) for i in range(400)]
+
+
+def test_cut_points_that_differ_when_computed_again_change_no_total(spark, monkeypatch):
+    """Cut points are approximate: another order of merging can give others for the same rows."""
+    asked = []
+
+    def moving(df, order_col, ranges, accuracy=10000):
+        asked.append(len(asked))
+        return [100 + 37 * len(asked), 300 + 37 * len(asked)]
+
+    monkeypatch.setattr(ordered, "range_bounds", moving)
+    df = spark.range(500).selectExpr("id", "id % 3 AS k")
+    got = running(df, ["k"], ["id"], [("c", "count", "id"), ("s", "sum", "id")], ranges=3).collect()
+    assert {r["id"]: (r["c"], r["s"]) for r in got} == {i: (i // 3 + 1, sum(range(i % 3, i + 1, 3))) for i in range(500)}

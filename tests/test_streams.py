@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from support import rows
 from streamkit.operators.aggregate import running_count
+from streamkit.operators.ordered import running
 from streamkit.operators.parse import parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
@@ -17,6 +18,7 @@ from streamkit.operators.windows import count_windows
 from streamkit.session import ship_package
 from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_upsert_log, stream_parquet
+from streamkit.streaming.running import running_stream
 from streamkit.streaming.state import keyed_running_total, live_sessions
 
 LINE_SCHEMA = "line_id long, value string"
@@ -67,6 +69,24 @@ def test_running_count_stream_matches_batch_across_restart(spark, scratch):
     assert got == expected
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_running_totals_on_a_stream_match_batch(spark, scratch, files):
+    """For any cutting into micro-batches, across a restart, with one key in most records."""
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    values = [(i, "_hot" if i % 4 else f"k{i % 5}", None if i % 7 == 0 else i * (-1) ** i, f"n{i}") for i in range(300)]
+    schema = "id long, _key string, v long, name string"
+    aggs = [("total", "sum", "v"), ("seen", "count", "v"), ("label", "first", "name"), ("high", "max", "v"), ("low", "min", "v")]
+    for i, (start, end) in enumerate([(0, 20), (20, 110), (110, 111), (111, 300)]):
+        spark.createDataFrame(values[start:end][::-1], schema).coalesce(1).write.parquet(f"{src}/part-{i}")
+        if i % 2:
+            stream = stream_parquet(spark, f"{src}/*", schema, max_files_per_trigger=files)
+            totals = running_stream(stream, ["_key"], ["id"], aggs, stretch=25)
+            await_done(start_file_sink(totals, out, ck))
+    expected = running(spark.createDataFrame(values, schema), ["_key"], ["id"], aggs, ranges=3)
+    got = spark.read.schema(totals.schema).parquet(out)
+    assert got.columns == expected.columns and rows(got, *got.columns) == rows(expected, *got.columns)
+
+
 def test_upsert_log_gives_final_counts(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     nid = 0
