@@ -13,12 +13,15 @@ moves again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamkit.session import work_dir
+from streamkit.session import ship_package, work_dir
 
 RANGE = "_range"
 _KINDS = ("sum", "count", "max", "min", "first")
@@ -210,6 +213,66 @@ def running(
     return out
 
 
+def _folded(merge: Callable[[Any, Any], Any], groups: Sequence[str], result: str, exclusive: bool = False) -> Callable:
+    """A ``mapInArrow`` function that folds ``result`` over sorted rows, anew for each of ``groups``."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, now = None, None
+        for batch in batches:
+            at, out = batch.schema.get_field_index(result), []
+            found = zip(*(batch[name].to_pylist() for name in groups), strict=True) if groups else repeat(())
+            for key, value in zip(found, batch[result].to_pylist(), strict=bool(groups)):
+                before = now if key == group else None
+                group, now = key, value if key != group else merge(now, value)
+                out.append(before if exclusive else now)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
+
+    return fold
+
+
+def reduce_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column | str,
+    merge: Callable[[Any, Any], Any],
+    result: str,
+    *,
+    ranges: int | None = None,
+    bounds: Sequence | None = None,
+    distinct_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Running reduce per key with a user's own function, also when one key is huge.
+
+    Adds ``result``: ``merge`` applied over ``value`` of the key's rows up to and
+    including this one, in ``order``.  ``merge(earlier, later)`` must be
+    associative, as rows are merged range by range: each range is folded on its
+    own, the ranges' results are folded per key, and each row is merged with what
+    came before its range.  It need not be commutative.  ``value`` must not be
+    null; a struct reaches ``merge`` as a dict.  Other arguments are those of
+    :func:`running`; rows are kept in the shared checkpoint folder once.
+    """
+    keys, order = list(keys), list(order)
+    ship_package(df.sparkSession)
+    if bounds is None:
+        bounds = range_bounds(df, order[0], ranges or default_ranges(df))
+    rows = _partitioned(df.withColumn(result, F.col(value) if isinstance(value, str) else value), keys, order[0], bounds, distinct_by)
+    rows = rows.sortWithinPartitions(*keys, RANGE, *order)
+    local = rows.mapInArrow(_folded(merge, [*keys, RANGE], result), rows.schema).checkpoint()
+    totals = local.groupBy(*keys, RANGE).agg(F.max_by(result, F.struct(*order)).alias(result))
+    placed = (totals.repartition(*keys) if keys else totals.coalesce(1)).sortWithinPartitions(*keys, RANGE)
+    before = placed.mapInArrow(_folded(merge, keys, result, exclusive=True), totals.schema).withColumnRenamed(result, "_before")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["_before"].to_pylist(), batch[result].to_pylist(), strict=True)
+            merged = pa.array([b if a is None else merge(a, b) for a, b in pairs], batch[result].type)
+            yield batch.drop_columns(["_before"]).set_column(batch.num_columns - 2, result, merged)
+
+    joined = local.join(before, [*keys, RANGE]).select(*df.columns, result, "_before")
+    return joined.mapInArrow(join, joined.drop("_before").schema)
+
+
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_number", **kw) -> DataFrame:
     """1-based position of each row within its key in ``order`` (skew safe)."""
     return running(df, keys, order, [(name, "count", F.lit(1))], **kw)

@@ -18,7 +18,7 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from streamkit.functions.render import ACTIVITY, WORD_RECORD, render
 from streamkit.operators.aggregate import bucket_of_bytes
@@ -49,7 +49,7 @@ from streamkit.streaming.io import (
     stream_table,
 )
 from streamkit.streaming.running import running_stream
-from streamkit.streaming.state import live_sessions
+from streamkit.streaming.state import live_sessions, live_windows
 
 MARKER = "halt"
 # Files read per micro-batch; bounds what a micro-batch keeps in memory.
@@ -304,21 +304,8 @@ def keyed_arrival_tumbling_stream(spark: SparkSession, base: str, run_dir: str |
 
 # --- live processing-time streams ------------------------------------------------------------------
 
-def live_arrival_tumbling_sum(spark: SparkSession, base: str) -> DataFrame:
-    """Global 5 s windows on the live clock (update mode; the last row per window is final)."""
-    run = Run(spark, "live_arrival_tumbling_sum")
-    valid = parse_numbers(_records(spark, base, "number_lines")).filter("ok")
-    timed = valid.withColumn("processed_at", F.current_timestamp())
-    sums = timed.groupBy(F.window("processed_at", "5 seconds").alias("w")).agg(
-        F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("records")
-    )
-    out = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "records")
-    await_done(start_upsert_log(out, ["window_start"], run.out, run.checkpoint))
-    return read_upsert_log(spark, run.out, ["window_start"], out.schema).select("window_start", "window_end", "total", "records")
-
-
-def _open_sessions(query) -> int | None:
-    """Keys with an open session, from the last progress report (None if unknown)."""
+def _open_windows(query: StreamingQuery) -> int | None:
+    """Keys with an open window or session, from the last progress report (None if unknown)."""
     progress = query.lastProgress
     if not progress:
         return None
@@ -328,23 +315,15 @@ def _open_sessions(query) -> int | None:
     return sum(op.get("numRowsTotal", 0) for op in ops)
 
 
-def live_arrival_session_close(
-    spark: SparkSession, base: str, gap_ms: int = 5_000, trigger: str = "1 second", max_wait_s: float = 900.0
-) -> DataFrame:
-    """Keyed processing-time sessions on the live clock, closed by a timeout
-    ``gap_ms`` after the key's last arrival; waits until all have closed, and
-    fails if they haven't after ``max_wait_s``."""
-    ship_package(spark)
-    run = Run(spark, "live_arrival_session_close")
-    valid = parse_timed(_records(spark, base, "timed_lines"), time_field=False).filter("ok").select("line_id", "key", "n")
-    sessions = live_sessions(valid, ["key"], "n", gap_ms)
-    query = start_file_sink(sessions, run.out, run.checkpoint, trigger=trigger)
+def _closed_live(run: Run, windows: DataFrame, trigger: str, max_wait_s: float) -> DataFrame:
+    """Run a stream on the live clock until its input is read and every window has closed."""
+    query = start_file_sink(windows, run.out, run.checkpoint, trigger=trigger)
     try:
         deadline = time.monotonic() + max_wait_s
         while time.monotonic() < deadline and query.isActive:
             progress = query.lastProgress
             idle = progress is not None and not query.status["isDataAvailable"] and progress["numInputRows"] == 0
-            if idle and _open_sessions(query) == 0:
+            if idle and _open_windows(query) == 0:
                 break
             time.sleep(0.5)
         else:
@@ -354,7 +333,29 @@ def live_arrival_session_close(
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(run.out)
+    return run.spark.read.schema(windows.schema).parquet(run.out)
+
+
+def live_arrival_tumbling_sum(
+    spark: SparkSession, base: str, size_ms: int = 5_000, trigger: str = "1 second", max_wait_s: float = 900.0
+) -> DataFrame:
+    """Sum of all numbers per 5 s window of the live clock; a timer closes each window, also when input stops."""
+    ship_package(spark)
+    valid = parse_numbers(_records(spark, base, "number_lines")).filter("ok").select(F.lit("all").alias("stream"), "n")
+    windows = live_windows(valid, ["stream"], "n", size_ms)
+    return _closed_live(Run(spark, "live_arrival_tumbling_sum"), windows, trigger, max_wait_s).drop("stream")
+
+
+def live_arrival_session_close(
+    spark: SparkSession, base: str, gap_ms: int = 5_000, trigger: str = "1 second", max_wait_s: float = 900.0
+) -> DataFrame:
+    """Keyed processing-time sessions on the live clock, closed by a timeout
+    ``gap_ms`` after the key's last arrival; waits until all have closed, and
+    fails if they haven't after ``max_wait_s``."""
+    ship_package(spark)
+    valid = parse_timed(_records(spark, base, "timed_lines"), time_field=False).filter("ok").select("line_id", "key", "n")
+    sessions = live_sessions(valid, ["key"], "n", gap_ms)
+    return _closed_live(Run(spark, "live_arrival_session_close"), sessions, trigger, max_wait_s)
 
 
 # --- reference SQL (DuckDB) for the final results ---------------------------------------------------

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from streamkit.operators import ordered
-from streamkit.operators.ordered import row_numbers, running
+from streamkit.operators.ordered import reduce_running, row_numbers, running
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -118,3 +119,19 @@ def test_cut_points_that_differ_when_computed_again_change_no_total(spark, monke
     df = spark.range(500).selectExpr("id", "id % 3 AS k")
     got = running(df, ["k"], ["id"], [("c", "count", "id"), ("s", "sum", "id")], ranges=3).collect()
     assert {r["id"]: (r["c"], r["s"]) for r in got} == {i: (i // 3 + 1, sum(range(i % 3, i + 1, 3))) for i in range(500)}
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_a_function_that_minds_the_order_reduces_as_in_sequence(spark, keys):
+    recs = [(i, "hot" if i % 9 else f"k{i % 4}", chr(97 + i % 26)) for i in range(400)]
+    df = spark.createDataFrame(recs + recs[50:60], "id long, k string, letter string").repartition(5)
+    got = reduce_running(df, keys, ["id"], "letter", lambda a, b: (a + b)[-7:], "last", ranges=6, distinct_by=["id"])
+    assert got.columns == ["id", "k", "letter", "last"]
+    expected, so_far = set(), defaultdict(str)
+    for i, k, letter in recs:
+        group = k if keys else ""
+        so_far[group] = (so_far[group] + letter)[-7:]
+        expected.add((i, k, letter, so_far[group]))
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == 400 and set(found) == expected
+    assert reduce_running(df.where("false"), keys, ["id"], "letter", max, "last").count() == 0

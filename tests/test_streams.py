@@ -19,7 +19,7 @@ from streamkit.session import ship_package
 from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_upsert_log, stream_parquet
 from streamkit.streaming.running import running_stream
-from streamkit.streaming.state import keyed_running_total, live_sessions
+from streamkit.streaming.state import keyed_running_total, live_sessions, live_windows
 
 LINE_SCHEMA = "line_id long, value string"
 
@@ -204,3 +204,22 @@ def test_count_window_stream_independent_of_cuts(spark, scratch, cut):
     valid = _stream(spark, src).select("line_id", F.col("value").cast("int").alias("n"))
     await_done(start_count_windows(valid, [], "line_id", "n", 5, out, ck))
     assert rows(read_count_windows(spark, out, 5), "window_index", "total") == [(0, 15), (1, 40)]
+
+
+def test_a_live_window_comes_out_once_without_further_input(spark, scratch):
+    ship_package(spark)
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    spark.createDataFrame([("a", i) for i in range(50)] + [("b", -3)], "key string, n int").repartition(3).write.parquet(src)
+    stream = stream_parquet(spark, src, "key string, n int")
+    windows = live_windows(stream, ["key"], "n", 3000)
+    query = start_file_sink(windows, out, ck, trigger="300 milliseconds")
+    try:
+        deadline = time.monotonic() + 90
+        while time.monotonic() < deadline and not (Path(out).exists() and spark.read.schema(windows.schema).parquet(out).count() >= 2):
+            time.sleep(0.5)
+        time.sleep(4)
+    finally:
+        query.stop()
+    got = spark.read.parquet(out)
+    assert rows(got, "key", "total", "records") == [("a", 1225, 50), ("b", -3, 1)]
+    assert got.where("unix_millis(window_start) % 3000 = 0 AND window_end = window_start + INTERVAL 3 SECONDS").count() == 2
