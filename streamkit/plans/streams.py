@@ -45,11 +45,13 @@ from streamkit.streaming.io import (
     read_upsert_log,
     start_batch_sink,
     start_file_sink,
+    start_state_only,
     start_upsert_log,
     stream_table,
 )
 from streamkit.streaming.running import running_stream
-from streamkit.streaming.state import live_sessions, live_windows
+from streamkit.streaming.saved import count_on, counted_on, saved_state
+from streamkit.streaming.state import live_sessions, live_windows, use_rocksdb
 
 MARKER = "halt"
 # Files read per micro-batch; bounds what a micro-batch keeps in memory.
@@ -161,6 +163,32 @@ def resumable_line_count(spark: SparkSession, base: str, run_dir: str | None = N
     return read_upsert_log(spark, run.out, ["line"], counts.schema).select("line", "count")
 
 
+def line_count_changed_job(spark: SparkSession, base: str, stopped_at: str = "2024-03-08 00:00:00") -> DataFrame:
+    """A line count that was stopped for good, continued by a job that also keeps when each line last came.
+
+    The first job counts what arrived before ``stopped_at`` (UTC).  The second
+    starts from its saved totals and reads only later records.  Marker lines are
+    set aside.
+    """
+    ship_package(spark)
+    use_rocksdb(spark)
+    run = Run(spark, "line_count_changed_job")
+    good, bad = quarantine_marker(_source(spark, base, "word_lines"), MARKER)
+    q_path, q_check = run.side("quarantine")
+    await_done(start_file_sink(dedup_records(bad).select("line_id", "value"), q_path, q_check))
+    is_later = F.col("arrival_ts") >= F.lit(stopped_at).cast("timestamp")
+
+    counts = dedup_records(good.where(~is_later)).groupBy(F.col("value").alias("line")).count()
+    await_done(start_state_only(counts, run.checkpoint, "update"))
+    earlier = saved_state(spark, run.checkpoint, "stateStoreSave").toDF("line", "count")
+
+    _, changed = run.side("changed")
+    later = dedup_records(good.where(is_later))
+    times = later.select(F.col("value").alias("line"), F.lit(1).alias("records"), F.unix_micros("arrival_ts").alias("last_us"))
+    await_done(start_state_only(count_on(times, ["line"], earlier), changed, "append"))
+    return counted_on(spark, changed).select("line", "count", F.timestamp_micros("last_us").alias("last_seen"))
+
+
 def kafka_resumable_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Word counts over message values of the activity topic, resumable."""
     run = Run(spark, "kafka_resumable_word_count", run_dir)
@@ -387,6 +415,11 @@ SELECT value AS line, count(*) AS count
 FROM (SELECT DISTINCT line_id, value FROM word_lines) WHERE NOT starts_with(value, 'halt') GROUP BY 1
 """
 
+LINE_COUNT_CHANGED_JOB_SQL = """
+SELECT value AS line, count(*) AS count, max(arrival_ts) FILTER (arrival_ts >= '2024-03-08 00:00:00+00') AS last_seen
+FROM (SELECT DISTINCT line_id, arrival_ts, value FROM word_lines) WHERE NOT starts_with(value, 'halt') GROUP BY 1
+"""
+
 KAFKA_RESUMABLE_WORD_COUNT_SQL = f"""
 WITH decoded AS (SELECT try(decode(value)) AS txt FROM activity_messages)
 SELECT word, count(*) AS count FROM (SELECT unnest({q.split('txt', ' ')}) AS word FROM decoded WHERE txt IS NOT NULL)

@@ -117,6 +117,11 @@ def start_file_sink(
     return _trigger(writer, trigger).start(path)
 
 
+def start_state_only(df: DataFrame, checkpoint: str, output_mode: str, trigger: str | None = None) -> StreamingQuery:
+    """Run a stream for the state that it keeps in ``checkpoint``; its rows go nowhere."""
+    return _trigger(df.writeStream.format("noop").outputMode(output_mode).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def write_once(spark: SparkSession, folder: str, rows: Callable[[], DataFrame] | None = None) -> str:
     """Write ``rows()`` below ``folder`` unless that was done in full before; returns where they are.
 

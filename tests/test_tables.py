@@ -23,6 +23,7 @@ JOBS = [
     (timed, "parse_timed_lines"), (timed, "event_time_tumbling_sum"), (timed, "sliding_event_time_sum"),
     (timed, "sliding_arrival_sum"), (timed, "event_time_session_sum"), (timed, "arrival_session_sum"),
     (timed, "running_keyed_sum"), (timed, "late_record_flags"), (timed, "late_share_by_delay"),
+    (timed, "rising_run_reduce"), (streams, "line_count_changed_job"),
     (activity, "activity_counts_per_name_hourly"), (activity, "activity_lookup_misses"),
     (activity, "kafka_value_decode"), (activity, "activity_records"), (activity, "parse_activity_values"), (activity, "current_activity_names"),
     (positions, "province_daily_counts"), (positions, "parse_position_lines"), (positions, "reply_province_extract"),
