@@ -274,7 +274,8 @@ def dimension_refresh_lookup(spark: SparkSession, base: str, run_dir: str | None
 
 def _timed_event_stream(spark: SparkSession, base: str, delay: str) -> DataFrame:
     """Valid timed records, once each; copies go before the watermark is set, since dropping them after it drops late records too."""
-    return parse_timed(_records(spark, base, "timed_lines")).filter("ok").withWatermark("event_time", delay)
+    valid = parse_timed(_records(spark, base, "timed_lines")).filter("ok")
+    return valid.filter(F.col("epoch_ms").between(*CALENDAR_MS)).withWatermark("event_time", delay)
 
 
 def event_time_tumbling_stream(spark: SparkSession, base: str) -> DataFrame:
