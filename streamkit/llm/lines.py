@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.llm.columns import let
 from streamkit.llm.graph import components
 from streamkit.llm.sieve import may_match
 from streamkit.llm.stored import stored
@@ -148,8 +149,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     repeats = repeated_lines(docs).toDF("__doc_id", "__places")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(F.col("__lines"), i)), "\n")
-    joined = docs.join(repeats, F.col("doc_id") == F.col("__doc_id"), "left").withColumn("__lines", lines)
+    text = let(lines, lambda cut: F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))  # the text is split once
+    joined = docs.join(repeats, F.col("doc_id") == F.col("__doc_id"), "left")
     changed = joined.withColumns(
         {
             "n_lines": F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -70,3 +71,13 @@ def test_the_earliest_line_of_each_group_stays(spark):
             left = [line for i, line in enumerate(texts[r.doc_id - 100].split("\n")) if (r.doc_id, i) not in removed]
             assert r.text == "\n".join(left) and r.n_removed == 6 - len(left)
     assert without_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_a_document_of_many_lines_takes_seconds(spark):
+    own = [f"{random.getrandbits(200):x}" for _ in range(50_000)]
+    lines = [line for one in own for line in ("the same words again and again", one)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    started = time.monotonic()
+    row = without_repeated_lines(docs).first()
+    assert row.n_lines == 100_000 and row.n_removed == 49_999 and row.text == "\n".join([lines[0], *own])
+    assert time.monotonic() - started < 120
