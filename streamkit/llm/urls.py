@@ -16,10 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.llm.columns import let
+from streamkit.llm.url_labels import labelled_urls
 
 FEATURES = 1 << 14
 #: Lengths of the n-grams.
@@ -112,3 +113,8 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[Rule] = R
     return ruled.select(
         "page_id", "host", "path", F.col("ruled.rule").alias("rule"), F.coalesce("ruled.verdict", own).alias("verdict"), "bad_score"
     )
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for the url of every stored page, by a classifier fitted on the library's own labelled URLs."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), fit_urls(labelled_urls(spark)))

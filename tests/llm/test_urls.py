@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from streamkit.llm.url_labels import HARMLESS, UNWANTED, labelled_urls, url_examples
 from streamkit.llm.urls import Rule, fit_urls, judge_urls
 
 PAGES = "page_id long, url string, html string, rule string, host string"
@@ -42,3 +43,18 @@ def test_no_rules_leave_all_to_the_classifier(spark):
     fitted = model(spark)
     assert [r.verdict for r in judge_urls(pages, fitted, []).collect()] == ["block"] * 2
     assert {r.rule for r in judge_urls(pages, fitted, [Rule("allow", "org", "")]).collect()} == {"org"}
+
+
+def blocked(spark, fitted, words):
+    """The share of URLs blocked, on hosts that the fitted examples don't hold."""
+    urls = [(i, url) for i, (_, url) in enumerate(url_examples(words, seed=9))]
+    verdicts = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), fitted, []).collect()
+    return sum(r.verdict == "block" for r in verdicts) / len(urls)
+
+
+def test_other_hosts_and_words_left_out(spark):
+    fitted = fit_urls(labelled_urls(spark))
+    assert blocked(spark, fitted, UNWANTED) > 0.95
+    assert blocked(spark, fitted, ["essex", "specialist", "alphabets"]) == 0
+    kept = [(url, bad) for bad, words in ((1, UNWANTED), (0, HARMLESS)) for _, url in url_examples([w for i, w in enumerate(words) if i % 3])]
+    assert blocked(spark, fit_urls(spark.createDataFrame(kept, "url string, bad int")), HARMLESS[::3]) < 0.1
