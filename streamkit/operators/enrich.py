@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import concurrent.futures as cf
+import json
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -104,12 +105,37 @@ def replay_replies(
     return joined.withColumn(location, loc.cast("string")).drop("_req", "_status", "_body", "_elapsed")
 
 
+def with_reply(df: DataFrame, request: str, replies: DataFrame) -> DataFrame:
+    """``df`` with each ``request`` carrying its recorded reply, for :func:`recorded_service` to answer from."""
+    carried = F.to_json(F.struct(F.col(request).alias("request"), "status", "body", "elapsed_ms"))
+    side = replies.select(F.col("request").alias("_req"), "status", "body", "elapsed_ms")
+    return df.join(side, df[request] == side["_req"], "left").select(*(carried.alias(c) if c == request else c for c in df.columns))
+
+
+def recorded_service(deadline_ms: int) -> Callable[[str], tuple[int | None, str | None]]:
+    """A ``fetch`` that answers at once what was recorded; a reply that took over ``deadline_ms`` misses the deadline."""
+
+    def fetch(carried: str) -> tuple[int | None, str | None]:
+        reply = json.loads(carried)
+        if reply.get("elapsed_ms", 0) > deadline_ms:
+            raise DeadlineMissed(f"the recorded reply took {reply['elapsed_ms']} ms")
+        if "status" not in reply:
+            raise ConnectionError("no reply was recorded")
+        return reply["status"], reply.get("body")
+
+    return fetch
+
+
 def _with_location(df: DataFrame, location: str) -> T.StructType:
     return T.StructType(df.schema.fields + [T.StructField(location, T.StringType(), True)])
 
 
+class DeadlineMissed(RuntimeError):
+    """A service call did not finish within the per-record deadline."""
+
+
 def _province_call(fetch: Callable[[str], tuple[int | None, str | None]]) -> Callable[[str | None], str | None]:
-    """A service call that gives the province, or null on any failure."""
+    """A service call that gives the province, or null on any failure but a missed deadline."""
     province_of = _province_parser()
 
     def call(req: str | None) -> str | None:
@@ -117,6 +143,8 @@ def _province_call(fetch: Callable[[str], tuple[int | None, str | None]]) -> Cal
             return None
         try:
             status, body = fetch(req)
+        except DeadlineMissed:
+            raise
         except Exception:
             return None
         return province_of(body) if status == 200 and body is not None else None
@@ -124,10 +152,6 @@ def _province_call(fetch: Callable[[str], tuple[int | None, str | None]]) -> Cal
     return call
 
 
-class DeadlineMissed(RuntimeError):
-    """A service call did not finish within the per-record deadline."""
-
-
 def http_enrich(
     df: DataFrame,
     request: str,
@@ -138,15 +162,16 @@ def http_enrich(
     on_timeout: str = "fail",
     location: str = "location",
 ) -> DataFrame:
-    """Call a service per row from the executors and add ``location``.
+    """Call a service from the executors and add each row's ``location``.
 
     ``fetch(request) -> (status, body)`` runs in threads, and each task waits
     for at most ``capacity`` calls at once; it may raise for a failed
-    connection, which gives null.  A call that is not done ``deadline_ms``
-    after its start fails the task, or gives null with ``on_timeout="null"``;
-    nothing waits for it any longer, but it runs on, so give ``fetch`` a
-    timeout of its own.  Requests must be idempotent: a retried task sends
-    them again.
+    connection, which gives null.  Equal requests of an Arrow batch are sent
+    once and share the answer.  A call that is not done ``deadline_ms`` after
+    its start, or raises :class:`DeadlineMissed`, fails the task, or gives null
+    with ``on_timeout="null"``; nothing waits for it any longer, but it runs
+    on, so give ``fetch`` a timeout of its own.  Requests must be idempotent: a
+    retried task sends them again.
     """
     if on_timeout not in ("fail", "null"):
         raise ValueError("on_timeout must be 'fail' or 'null'")
@@ -156,31 +181,38 @@ def http_enrich(
     def start(req: str | None) -> cf.Future:
         """Call in a thread of its own, which neither the next calls nor the end of the task wait for."""
         answer: cf.Future = cf.Future()
-        threading.Thread(target=lambda: answer.set_result(call(req)), daemon=True).start()
+
+        def ask() -> None:
+            try:
+                answer.set_result(call(req))
+            except DeadlineMissed as missed:
+                answer.set_exception(missed)
+
+        threading.Thread(target=ask, daemon=True).start()
         return answer
 
     def run(batches: Iterator) -> Iterator:
         for pdf in batches:
-            reqs = pdf[request].tolist()
-            results: list[str | None] = [None] * len(reqs)
-            pending: dict[cf.Future, tuple[int, float]] = {}
+            reqs = pdf[request].dropna().unique().tolist()
+            results: dict[str, str | None] = {}
+            pending: dict[cf.Future, tuple[str, float]] = {}
             nxt = 0
             while nxt < len(reqs) or pending:
                 while nxt < len(reqs) and len(pending) < capacity:
-                    pending[start(reqs[nxt])] = nxt, time.monotonic() + deadline
+                    pending[start(reqs[nxt])] = reqs[nxt], time.monotonic() + deadline
                     nxt += 1
                 first_due = min(due for _, due in pending.values())
                 cf.wait(pending, timeout=max(0.0, first_due - time.monotonic()), return_when=cf.FIRST_COMPLETED)
                 now = time.monotonic()
-                for answer, (i, due) in list(pending.items()):
-                    if answer.done():
-                        results[i] = answer.result()
-                    elif now < due:
+                for answer, (req, due) in list(pending.items()):
+                    if answer.done() and answer.exception() is None:
+                        results[req] = answer.result()
+                    elif not answer.done() and now < due:
                         continue
                     elif on_timeout == "fail":
-                        raise DeadlineMissed(f"request {reqs[i]!r} missed the {deadline_ms} ms deadline")
+                        raise DeadlineMissed(f"request {req!r} missed the {deadline_ms} ms deadline")
                     del pending[answer]
-            yield pdf.assign(**{location: results})
+            yield pdf.assign(**{location: [results.get(req) for req in pdf[request]]})
 
     return df.mapInPandas(run, _with_location(df, location))
 
@@ -213,8 +245,6 @@ def http_enrich_blocking(
 
 
 def _province_parser() -> Callable[[str], str | None]:
-    import json
-
     def parse(body: str) -> str | None:
         try:
             doc = json.loads(body)

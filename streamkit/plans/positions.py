@@ -1,7 +1,7 @@
 """Reverse-geocoding jobs over ``user_id,lat,lng`` position lines.
 
 The geocoding service is given by its recorded replies (``request, status,
-body, elapsed_ms``).  A request is ``<lng>,<lat>``, longitude first, each as
+body, elapsed_ms``), which the concurrent job's client gets as its answers.  A request is ``<lng>,<lat>``, longitude first, each as
 written in the line.  The blocking client gives up after 3 s (its socket
 timeout); the concurrent client has a 1 s deadline per record.
 """
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.functions.render import LOCATION, render
-from streamkit.operators.enrich import province, replay_replies, request_text
+from streamkit.operators.enrich import http_enrich, province, recorded_service, replay_replies, request_text, with_reply
 from streamkit.operators.parse import parse_positions
 from streamkit.operators.validate import quarantine
+from streamkit.session import ship_package
 from streamkit.sources.files import write_quarantine
 from streamkit.sources.tables import read_records, read_table
 
@@ -109,11 +110,11 @@ FROM answered
 
 
 def position_province_concurrent(spark: SparkSession, base: str) -> DataFrame:
-    """Each valid record with its province under a 1 s deadline (missed: null)."""
-    valid = _valid_with_request(spark, base)
-    enriched = replay_replies(
-        valid, "request", replies(spark, base), timeout_ms=CLIENT_TIMEOUT_MS, deadline_ms=DEADLINE_MS, on_timeout="null"
-    )
+    """Each valid record with its province under a 1 s deadline (missed: null), asked for by up to 10 requests at once per task."""
+    ship_package(spark)
+    asked = with_reply(_valid_with_request(spark, base), "request", replies(spark, base))
+    # recorded times decide what is late; a busy machine must not
+    enriched = http_enrich(asked, "request", recorded_service(DEADLINE_MS), capacity=10, deadline_ms=60_000, on_timeout="null")
     return enriched.select("line_id", "user_id", "lat", "lng", "location")
 
 
