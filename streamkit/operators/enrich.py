@@ -4,6 +4,8 @@
   lookup never multiplies facts.
 * :func:`lookup` is a left equi-join against it; Spark chooses how from
   measured sizes.
+* :func:`rows_asked_for` leaves of a large dimension what a few facts can ask
+  for, by a filter that reaches the scan.
 * :func:`province` reads the province out of a geocoding reply.
 * :func:`replay_replies` answers requests from a table of recorded replies
   (a join on the request text, with the service's timeout rule).
@@ -18,6 +20,8 @@ import json
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +55,19 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> Dat
     return joined.drop("_dim_key")
 
 
+def rows_asked_for(dim: DataFrame, key: str, facts: DataFrame, fact_key: str, ranges: int = 64) -> DataFrame:
+    """The rows of ``dim`` whose ``key`` lies in one of at most ``ranges`` ranges that hold all keys of ``facts``.
+
+    Spark pushes the ranges into the scan, so of a table stored in key order it
+    reads about what ``facts`` ask for: exactly their keys if there are no more
+    than ``ranges``.  Only the ends of the ranges come to the driver.  Rows
+    between two keys may stay, so a join has to follow.
+    """
+    asked = facts.select(F.col(fact_key).alias("key")).where("key is not null").distinct().repartitionByRange(ranges, "key")
+    ends = asked.groupBy(F.spark_partition_id()).agg(F.min("key").alias("first"), F.max("key").alias("last")).collect()
+    return dim.where(reduce(or_, (F.col(key).between(r["first"], r["last"]) for r in ends), F.lit(False)))
+
+
 def province(status: str | Column, body: str | Column) -> Column:
     """Province of a reply: only for status 200 and a JSON body holding
     ``regeocode.addressComponent.province``.  A string comes back as is, any

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamkit.functions.render import ACTIVITY, WORD_RECORD, render
 from streamkit.operators.aggregate import bucket_of_bytes
+from streamkit.operators.enrich import rows_asked_for
 from streamkit.operators.parse import parse_activities, parse_numbers, parse_pairs, parse_timed
 from streamkit.operators.tokens import tokenize
 from streamkit.operators.validate import quarantine_marker
@@ -235,18 +236,19 @@ def parsed_lines_stream_sink(spark: SparkSession, base: str, run_dir: str | None
 def _named_activities(spark: SparkSession, base: str, run: Run, *columns: str | Column) -> DataFrame:
     """``columns`` of each well-formed message with the name that its activity had when the message was processed.
 
-    Every micro-batch reads the mapping as it is stored at that time.  Rejected
-    messages go to a quarantine folder.
+    Every micro-batch reads from the mapping, as it is stored at that time, the
+    ids that it needs.  Rejected messages go to a quarantine folder.
     """
     parsed = parse_activities(_source(spark, base, "activity_messages"))
     q_path, q_check = run.side("quarantine")
     await_done(start_file_sink(parsed.filter(~F.col("ok")).select("partition", "offset", "value"), q_path, q_check))
 
     def named(batch: DataFrame) -> DataFrame:
-        return with_names(batch, mapping(batch.sparkSession, base)).select(*columns)
+        needed = rows_asked_for(mapping(batch.sparkSession, base), "id", batch, "act_id")
+        return with_names(batch, needed).select(*columns)
 
     await_done(start_batch_sink(parsed.filter("ok"), named, run.out, run.checkpoint))
-    schema = named(parse_activities(messages(spark, base)).filter("ok")).schema
+    schema = with_names(parse_activities(messages(spark, base)), mapping(spark, base)).select(*columns).schema
     return read_batches(spark, run.out, schema)
 
 
