@@ -110,15 +110,18 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, places)``: for each document with such lines, the numbers of those that an earlier line repeats.
+    """``(doc_id, text_key, places)``: for each document with such lines, the numbers of those that an earlier line repeats.
 
-    Lines are numbered from 0; earlier is a smaller ``doc_id``, then a smaller
-    number.  Lines link when equal, or within one edit at :data:`MIN_CHARS`
+    Different texts under one ``doc_id`` are documents of their own, told apart
+    by ``text_key``, the ``xxhash64`` of the text.  Lines are numbered from 0;
+    earlier is a smaller ``doc_id``, then ``text_key``, then number.  Lines link when equal, or within one edit at :data:`MIN_CHARS`
     characters or more, and of all lines reachable over links the earliest
     stays.  Empty lines and rows without ``doc_id`` take no part.
     """
     ship_package(docs.sparkSession)
-    every = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    every = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line")
+    )
     every = every.where("line != ''").withColumn("mark", F.unhex(F.md5("line")))
     long = every.where(F.length("line") >= MIN_CHARS).select("mark", "line")
 
@@ -131,12 +134,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = components(near_lines(lines.select("id", "line")), "a", "b")
     classes = stored(lines.join(near, F.col("id") == F.col("node")).select("mark", "component"), "line-classes")
 
-    placed = every.select("doc_id", "place", "mark").join(classes, "mark", "left")
-    placed = placed.select("doc_id", "place", F.coalesce(F.col("component").cast("string").cast("binary"), "mark").alias("class"))
-    first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    place = ("doc_id", "text_key", "place")
+    placed = every.select(*place, "mark").join(classes, "mark", "left")
+    placed = placed.select(*place, F.coalesce(F.col("component").cast("string").cast("binary"), "mark").alias("class"))
+    first = placed.groupBy("class").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("n"))
     first = stored(first.where("n > 1").drop("n"), "line-firsts")
-    later = placed.join(first, "class").where(F.struct("doc_id", "place") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    later = placed.join(first, "class").where(F.struct(*place) != F.col("first"))
+    return later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -146,11 +150,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     lose every line and those without text or ``doc_id``; other columns are
     kept, but for ones named like the two new columns.
     """
-    repeats = repeated_lines(docs).toDF("__doc_id", "__places")
+    repeats = repeated_lines(docs).toDF("__doc_id", "__text_key", "__places")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
     text = let(lines, lambda cut: F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))  # the text is split once
-    joined = docs.join(repeats, F.col("doc_id") == F.col("__doc_id"), "left")
+    joined = docs.join(repeats, (F.col("doc_id") == F.col("__doc_id")) & (F.xxhash64("text") == F.col("__text_key")), "left")
     changed = joined.withColumns(
         {
             "n_lines": F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)),

@@ -122,6 +122,22 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Each row's columns but ``text``, with its ``fingerprint``, its group as ``component`` and the group's smallest ``doc_id``."""
+    ship_package(docs.sparkSession)
+    others = [c for c in docs.columns if c != "text"]
+    marks = stored(docs.select(*others, fingerprint_column("text", shingle_words).alias("fingerprint")), "simhash")
+    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    links = near_fingerprints(distinct.select("fingerprint"), max_bits)
+    groups = components(links, "fingerprint", "centre").select(F.col("node").alias("fingerprint"), "component")
+    named = distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    ids = stored(named.join(least, "component").select("fingerprint", "component", "component_id"), "simhash")
+    return marks.join(ids, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row of ``docs``.
 
@@ -132,29 +148,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     any other.  Repeated rows are each returned.  A null ``doc_id`` names no
     component: such a row gets its group's smallest known id, or null.
     """
-    ship_package(docs.sparkSession)
-    marks = stored(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")), "simhash")
-    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = near_fingerprints(distinct.select("fingerprint"), max_bits)
-    groups = components(links, "fingerprint", "centre").select(F.col("node").alias("fingerprint"), "component")
-    named = distinct.join(groups, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = stored(named.join(least, "component").select("fingerprint", "component_id"), "simhash")
-    return marks.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs.select("doc_id", "text"), shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest ``doc_id`` stays.
 
-    All columns are kept.  Of rows that repeat a ``doc_id``, one stays.  Rows
-    without a ``doc_id`` can't be told apart and stay as they are.
+    All columns are kept.  Different texts under one ``doc_id`` are documents of
+    their own, and of rows that repeat both, one stays.  Rows without a
+    ``doc_id`` can't be told apart and stay as they are.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    text_key = F.xxhash64("text").alias("__text")
+    known = docs.where("doc_id is not null")
+    groups = _grouped(known.select("doc_id", text_key, "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("__text").alias("__text"))
+    kept = known.select("*", text_key).join(first, ["doc_id", "__text"], "left_semi").dropDuplicates(["doc_id", "__text"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark, folder: str) -> DataFrame:

@@ -73,6 +73,11 @@ def test_the_earliest_line_of_each_group_stays(spark):
     assert without_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "a\nb\na"), (1, "c\nd\ne"), (2, "e\nf")], "doc_id long, text string")
+    assert sorted(r.text for r in without_repeated_lines(docs).collect()) == ["a\nb", "c\nd\ne", "f"]
+
+
 def test_a_document_of_many_lines_takes_seconds(spark):
     own = [f"{random.getrandbits(200):x}" for _ in range(50_000)]
     lines = [line for one in own for line in ("the same words again and again", one)]

@@ -80,6 +80,12 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert sorted(i for i in ids if i is not None) == [1, 3, 6, 7, 8, 9] and ids.count(None) == 2
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    texts = ["one text about the harbour and its ships", "another text, on gardens and their walls", "another text, on gardens and their walls"]
+    docs = odd_documents(spark).limit(0).select("doc_id", "text").union(spark.createDataFrame([(5, t) for t in texts] + [(6, texts[0])]))
+    assert sorted(tuple(r) for r in one_of_each(docs).collect()) == [(5, texts[1]), (5, texts[0])]
+
+
 def test_empty_tables_and_long_chains(spark):
     assert near_duplicates(odd_documents(spark).where("false")).count() == 0
     chain = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(200, 201), (5, 5), (None, 7)], "a long, b long")
