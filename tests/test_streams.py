@@ -17,9 +17,9 @@ from streamkit.operators.validate import quarantine_marker
 from streamkit.operators.windows import count_windows
 from streamkit.session import ship_package
 from streamkit.streaming.count_window import read_count_windows, start_count_windows
-from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_upsert_log, stream_parquet
+from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_state_only, start_upsert_log, stream_parquet
 from streamkit.streaming.running import running_stream
-from streamkit.streaming.state import keyed_running_total, live_sessions, live_windows
+from streamkit.streaming.state import SLOTS, keyed_running_total, live_sessions, live_windows
 
 LINE_SCHEMA = "line_id long, value string"
 
@@ -223,3 +223,16 @@ def test_a_live_window_comes_out_once_without_further_input(spark, scratch):
     got = spark.read.parquet(out)
     assert rows(got, "key", "total", "records") == [("a", 1225, 50), ("b", -3, 1)]
     assert got.where("unix_millis(window_start) % 3000 = 0 AND window_end = window_start + INTERVAL 3 SECONDS").count() == 2
+
+
+def _state_rows(stream, checkpoint):
+    """After one micro-batch, as open sessions would start further ones until they close."""
+    operators = await_done(start_state_only(stream, checkpoint, "append", trigger="once")).lastProgress["stateOperators"]
+    return sum(operator["numRowsTotal"] for operator in operators)
+
+
+def test_open_sessions_of_many_keys_share_state_rows(spark, scratch):
+    ship_package(spark)
+    spark.range(2000).selectExpr("concat('k', id) AS key", "1 AS n").write.parquet(f"{scratch}/in")
+    sessions = live_sessions(stream_parquet(spark, f"{scratch}/in", "key string, n int"), ["key"], "n", 600_000)
+    assert 0 < _state_rows(sessions, f"{scratch}/ck") <= SLOTS
