@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming import StatefulProcessor
-
-from streamkit.streaming.state import use_rocksdb
-
-_TOTALS = "totals"
+from streamkit.streaming.io import stream_parquet
 
 
 def saved_state(spark: SparkSession, checkpoint: str, operator: str, **options: str) -> DataFrame:
@@ -24,37 +19,12 @@ def saved_state(spark: SparkSession, checkpoint: str, operator: str, **options:
     return reader.load(checkpoint).select("key.*", "value.*")
 
 
-class _Counts(StatefulProcessor):
-    """Counts a key's records and keeps its latest time, starting from an earlier count."""
-
-    def init(self, handle) -> None:
-        self._totals = handle.getValueState(_TOTALS, "count long, last_us long")
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self._totals.update((initialState["count"], None))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        count, last = self._totals.get() if self._totals.exists() else (0, None)
-        for row in rows:
-            count, last = count + row["records"], row["last_us"] if last is None else max(last, row["last_us"])
-        self._totals.update((count, last))
-        return iter(())
+def go_on_from(records: DataFrame, earlier: DataFrame, folder: str) -> DataFrame:
+    """The stream ``records``, led by the totals ``earlier`` of a stopped job as rows of their own.
 
-    def close(self) -> None:
-        pass
-
-
-def count_on(records: DataFrame, keys: Sequence[str], earlier: DataFrame) -> DataFrame:
-    """Count ``records`` (``keys``, ``records``, ``last_us``) per key, on top of ``count`` in ``earlier``.
-
-    ``earlier`` holds a row for each key that another job has counted.  The
-    stream has no rows: read the totals with :func:`counted_on`.
+    The totals are written to ``folder``, which the stream reads once like any
+    other source: its aggregates take them into their state.  Columns that the
+    stopped job did not keep are null in them.
     """
-    use_rocksdb(records.sparkSession)
-    schema = records.select(*keys).schema
-    return records.groupBy(*keys).transformWithState(_Counts(), schema, "Append", "None", earlier.groupBy(*keys))
-
-
-def counted_on(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Every key of either job with ``count`` and ``last_us``, the latest time that the second job saw."""
-    return saved_state(spark, checkpoint, "transformWithStateInPySparkExec", stateVarName=_TOTALS)
+    earlier.write.parquet(folder)
+    return records.unionByName(stream_parquet(records.sparkSession, folder, earlier.schema), allowMissingColumns=True)

@@ -19,6 +19,7 @@ from streamkit.session import ship_package
 from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_state_only, start_upsert_log, stream_parquet
 from streamkit.streaming.running import running_stream
+from streamkit.streaming.saved import go_on_from
 from streamkit.streaming.state import SLOTS, keyed_running_total, live_sessions, live_windows
 
 LINE_SCHEMA = "line_id long, value string"
@@ -236,3 +237,13 @@ def test_open_sessions_of_many_keys_share_state_rows(spark, scratch):
     spark.range(2000).selectExpr("concat('k', id) AS key", "1 AS n").write.parquet(f"{scratch}/in")
     sessions = live_sessions(stream_parquet(spark, f"{scratch}/in", "key string, n int"), ["key"], "n", 600_000)
     assert 0 < _state_rows(sessions, f"{scratch}/ck") <= SLOTS
+
+
+
+def test_totals_of_a_stopped_job_lead_the_records(spark, scratch):
+    spark.createDataFrame([("a", 1, 7), ("c", 1, 9), ("a", 1, 8)], "k string, n long, at long").write.parquet(f"{scratch}/in")
+    earlier = spark.createDataFrame([("a", 10), ("b", 20)], "k string, n long")
+    records = go_on_from(stream_parquet(spark, f"{scratch}/in", "k string, n long, at long"), earlier, f"{scratch}/totals")
+    await_done(start_file_sink(records, f"{scratch}/out", f"{scratch}/ck"))
+    sums = spark.read.parquet(f"{scratch}/out").groupBy("k").agg(F.sum("n"), F.max("at"))
+    assert rows(sums) == [("a", 12, 8), ("b", 20, None), ("c", 1, 9)]
