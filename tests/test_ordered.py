@@ -135,3 +135,11 @@ def test_a_function_that_minds_the_order_reduces_as_in_sequence(spark, keys):
     found = [tuple(r) for r in got.collect()]
     assert len(found) == 400 and set(found) == expected
     assert reduce_running(df.where("false"), keys, ["id"], "letter", max, "last").count() == 0
+
+
+def test_larger_inputs_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 50)
+    df = spark.range(1000).selectExpr("id", "'hot' AS k")
+    bounds = ordered.source_bounds(df, "id")
+    assert len(bounds) == 19
+    assert ordered._partitioned(df, ["k"], "id", bounds, None).rdd.getNumPartitions() == 20
