@@ -23,7 +23,7 @@ def epoch_bounds(spark: SparkSession, base: str, table: str = "timed_lines") ->
     """Cut points of the epoch-millisecond field of timed lines."""
     raw = read_table(spark, base, table, ["value"])
     epoch = F.split_part(F.col("value"), F.lit(","), F.lit(1)).try_cast("bigint")
-    return source_bounds(raw.filter(epoch.isNotNull()), epoch)
+    return source_bounds(raw, epoch)
 
 
 def arrival_bounds(spark: SparkSession, base: str, table: str) -> list:
