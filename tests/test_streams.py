@@ -239,6 +239,11 @@ def test_open_sessions_of_many_keys_share_state_rows(spark, scratch):
     assert 0 < _state_rows(sessions, f"{scratch}/ck") <= SLOTS
 
 
+def test_running_totals_of_many_keys_share_state_rows(spark, scratch):
+    spark.range(2000).selectExpr("id", "concat('k', id) AS key").write.parquet(f"{scratch}/in")
+    stream = stream_parquet(spark, f"{scratch}/in", "id long, key string")
+    assert 0 < _state_rows(running_stream(stream, ["key"], ["id"], [("n", "count", F.lit(1))], 500), f"{scratch}/ck") <= SLOTS
+
 
 def test_totals_of_a_stopped_job_lead_the_records(spark, scratch):
     spark.createDataFrame([("a", 1, 7), ("c", 1, 9), ("a", 1, 8)], "k string, n long, at long").write.parquet(f"{scratch}/in")
