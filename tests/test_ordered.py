@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from streamkit.operators import ordered
 from streamkit.operators.ordered import reduce_running, row_numbers, running
@@ -143,3 +144,25 @@ def test_larger_inputs_get_more_partitions(spark, monkeypatch):
     bounds = ordered.source_bounds(df, "id")
     assert len(bounds) == 19
     assert ordered._partitioned(df, ["k"], "id", bounds, None).rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_a_function_of_columns_reduces_as_in_sequence(spark, keys):
+    """Also where a key's rows lie in several Arrow batches."""
+    def joined(a, b):  # affine maps modulo a prime: associative, and the order matters
+        return {"by": a["by"] * b["by"] % 1009, "plus": (a["plus"] * b["by"] + b["plus"]) % 1009}
+
+    recs = [(i, "hot" if i % 9 else f"k{i % 4}") for i in range(400)]
+    df = spark.createDataFrame(recs, "id long, k string").repartition(5)
+    value = F.struct((F.col("id") % 7 + 2).alias("by"), F.col("id").alias("plus"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
+    try:
+        found = reduce_running(df, keys, ["id"], value, joined, "map", ranges=6, columns=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    so_far, expected = {}, {}
+    for i, k in recs:
+        now, group = {"by": i % 7 + 2, "plus": i}, k if keys else ""
+        so_far[group] = joined(so_far[group], now) if group in so_far else now
+        expected[i] = tuple(so_far[group].values())
+    assert {r["id"]: tuple(r["map"]) for r in found} == expected
