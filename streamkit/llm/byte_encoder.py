@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +13,8 @@ from streamkit.llm.encoder import BYTE_CHARACTERS
 
 #: A single space between two marks always begins a token of its own, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+#: A space before white space or the end. A text without one can be cut at every space.
+_LOOSE = re.compile(r" (?!\S)")
 #: What may stand before a word, as the vocabulary writes it.
 _BEFORE = {"": "", " ": chr(BYTE_CHARACTERS[ord(" ")])}
 
@@ -61,7 +64,18 @@ class ByteEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 16-bit integers; none for null and empty texts."""
-        first, *words = _CUT.split(text or "")
-        known, find = self._known[" "], self._word
-        ids = b"".join([known[word] if word in known else find(word, " ") for word in words])
-        return np.frombuffer((find(first, "") if first else b"") + ids, np.uint16)
+        text = text or ""
+        first, *words = _CUT.split(text) if _LOOSE.search(text) else text.split(" ")
+        ids = list(map(self._known[" "].get, words))
+        if None in ids:
+            ids = [self._word(word, " ") if found is None else found for word, found in zip(words, ids, strict=True)]
+        return np.frombuffer((self._word(first, "") if first else b"") + b"".join(ids), np.uint16)
+
+
+@lru_cache(maxsize=1)
+def process_encoder(tokenizer_json: str, job: str) -> ByteEncoder:
+    """The encoder that this process keeps for ``job``, so that later tasks of a Python worker know the words of earlier ones.
+
+    Another job begins with an empty memory.
+    """
+    return ByteEncoder(tokenizer_json)

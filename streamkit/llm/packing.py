@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm.byte_encoder import ByteEncoder
+from streamkit.llm.byte_encoder import process_encoder
 from streamkit.session import fresh_dir, ship_package
 
 SIZE = 2048
@@ -183,11 +183,12 @@ def pack_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
+    path = fresh_dir(spark, "packed")
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())  # a few MB, whatever the input
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = ByteEncoder(tokenizer.value).encode, np.array([end_id], "<u2")
+        encode, end = process_encoder(tokenizer.value, path).encode, np.array([end_id], "<u2")
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
@@ -205,7 +206,6 @@ def pack_documents(
 
         return _packed(pieces(), size, slack, 1 << 62, keep_last=True)
 
-    path = fresh_dir(spark, "packed")
     docs.select("doc_id", "text").mapInArrow(encoded, PIECE).write.option("compression", "zstd").parquet(path)
     written = spark.read.schema(PIECE).parquet(path)
     last = written.where("sequence_id IS NULL").repartition(F.expr(f"task div {_TOGETHER}"))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from odd_rows import odd_documents
 from tokenizers import Tokenizer
 
-from streamkit.llm.byte_encoder import ByteEncoder
+from streamkit.llm.byte_encoder import ByteEncoder, process_encoder
 from streamkit.llm.packing import OpenSequences, Piece, Sequence, pack, pack_documents, packed_documents, sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -34,6 +34,20 @@ def test_words_encode_as_the_whole_text_does(both, text):
         assert mine.encode(case).tolist() == whole.encode(case, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" a b", "a\n b", "a\n\t b c", "a b ", "a\n ", "a  b c", "a \n b", " ", "\x1c b", "a \x1c b", "a\u3000 b"])
+def test_spaces_beside_other_white_space_encode_as_in_the_whole_text(both, text):
+    mine, whole = both
+    assert mine.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_a_process_keeps_its_encoder_for_one_job():
+    with open(FILE, encoding="utf-8") as f:
+        text = f.read()
+    kept = process_encoder(text, "a")
+    assert process_encoder(text, "a") is kept
+    assert process_encoder(text, "b") is not kept
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 40), max_size=60), st.lists(st.integers(1, 40), max_size=60))
 def test_the_tightest_open_sequence_is_taken(rooms, lengths):
