@@ -146,6 +146,13 @@ def test_larger_inputs_get_more_partitions(spark, monkeypatch):
     assert ordered._partitioned(df, ["k"], "id", bounds, None).rdd.getNumPartitions() == 20
 
 
+def test_copies_are_dropped_in_the_sort(spark):
+    df = spark.createDataFrame([("a", i) for i in range(40)] * 2, "k string, id long")
+    rows = ordered._partitioned(df, ["k"], "id", [10, 20], ["id"])
+    assert sorted(r["id"] for r in rows.collect()) == list(range(40))
+    assert "Aggregate" not in rows._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_a_function_of_columns_reduces_as_in_sequence(spark, keys):
     """Also where a key's rows lie in several Arrow batches."""
