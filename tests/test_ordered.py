@@ -153,6 +153,12 @@ def test_copies_are_dropped_in_the_sort(spark):
     assert "Aggregate" not in rows._jdf.queryExecution().toString()
 
 
+def test_running_totals_keep_the_partitions_of_their_ranges(spark):
+    df = spark.createDataFrame([("a", i) for i in range(400)] * 2, "k string, id long")
+    got = running(df, ["k"], ["id"], [("n", "count", "id")], ranges=20, distinct_by=["id"])
+    assert got.rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_a_function_of_columns_reduces_as_in_sequence(spark, keys):
     """Also where a key's rows lie in several Arrow batches."""
