@@ -12,7 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +54,19 @@ def running_record(
 
 
 def bucket_of_bytes(word: str | Column, buckets: int) -> Column:
-    """Bucket of a word: the sum of its UTF-8 byte values modulo ``buckets``."""
-    w = _c(word)
-    byte_values = F.transform(
-        F.split(F.hex(F.encode(w, "UTF-8")), "(?<=\\G..)"), lambda h: F.conv(h, 16, 10).cast("int")
-    )
-    total = F.aggregate(F.filter(byte_values, lambda b: b.isNotNull()), F.lit(0).cast("bigint"), lambda acc, b: acc + b)
-    return F.pmod(total, F.lit(buckets)).cast("int")
+    """Bucket of a word: the sum of its UTF-8 byte values modulo ``buckets``, for a whole Arrow column of words at once."""
+
+    def bucket(words: pa.Array) -> pa.Array:
+        if not len(words):
+            return pa.array([], pa.int32())
+        _, ends, data = words.cast(pa.large_string()).buffers()
+        at = np.frombuffer(ends, np.int64)[words.offset : words.offset + len(words) + 1]
+        sums = np.zeros(at[-1] + 1, np.int64)  # of all bytes before each
+        if at[-1]:
+            np.cumsum(np.frombuffer(data, np.uint8)[: at[-1]], out=sums[1:])
+        return pa.array((sums[at[1:]] - sums[at[:-1]]) % buckets, pa.int32(), mask=words.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(bucket, "int")(_c(word))
 
 
 def bucket_total(

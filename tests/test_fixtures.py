@@ -70,6 +70,15 @@ def test_byte_sum_bucket(spark):
     assert got == [97 % 4, (97 + 0xC3 + 0x9F) % 4, 0, (0xE4 + 0xBD + 0xA0) % 4]
 
 
+def test_buckets_are_found_for_a_column_of_words_at_once(spark):
+    from streamkit.operators.aggregate import bucket_of_bytes
+
+    df = spark.createDataFrame([(None,), ("",), ("añ",)] * 3, "w string").coalesce(1)
+    found = df.select(bucket_of_bytes("w", 1000).alias("b"))
+    assert [r["b"] for r in found.collect()] == [None, 0, 97 + 0xC3 + 0xB1] * 3
+    assert "ArrowEvalPython" in found._jdf.queryExecution().toString()
+
+
 def _timed(spark, rows_):
     df = spark.createDataFrame([(i, t, k, v) for i, (t, k, v) in enumerate(rows_)], "line_id long, epoch_ms long, key string, n int")
     return with_event_time(df)
