@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from support import rows
@@ -18,9 +22,9 @@ from streamkit.operators.windows import count_windows
 from streamkit.session import ship_package
 from streamkit.streaming.count_window import read_count_windows, start_count_windows
 from streamkit.streaming.io import await_done, read_upsert_log, start_file_sink, start_state_only, start_upsert_log, stream_parquet
-from streamkit.streaming.running import running_stream
+from streamkit.streaming.running import _Totals, running_stream
 from streamkit.streaming.saved import go_on_from
-from streamkit.streaming.state import SLOTS, keyed_running_total, live_sessions, live_windows
+from streamkit.streaming.state import SLOTS, from_bytes, keyed_running_total, live_sessions, live_windows, to_bytes
 
 LINE_SCHEMA = "line_id long, value string"
 
@@ -245,6 +249,30 @@ def test_running_totals_of_many_keys_share_state_rows(spark, scratch):
     assert 0 < _state_rows(running_stream(stream, ["key"], ["id"], [("n", "count", F.lit(1))], 500), f"{scratch}/ck") <= SLOTS
 
 
+def test_running_totals_pass_the_state_as_columns():
+    """The step with the state calls no Python function for each key."""
+    held = []
+    state = SimpleNamespace(exists=lambda: bool(held), get=lambda: held[-1], update=held.append)
+    step = _Totals(["k"], [("n", "count"), ("label", "first")])
+    step.init(SimpleNamespace(getValueState=lambda *_: state))
+    keys = 20_000
+
+    def pack(stretch: int, label: str) -> Row:
+        totals = pa.table({"k": range(keys), "_all_n": [stretch] * keys, "_all_label": [label] * keys})
+        return Row(_slot=0, _stretch=stretch, _rows=b"", _totals=to_bytes(totals))
+
+    packs, calls = [[pack(2, "b"), pack(1, "a")], [pack(5, "c")]], []
+    sys.setprofile(lambda frame, event, arg: calls.append(1) if event == "call" else None)
+    try:
+        out = [row for rows in packs for row in step.handleInputRows((0,), iter(rows), None)]
+    finally:
+        sys.setprofile(None)
+    first = [{c: v[7] for c, v in from_bytes(row["_totals"]).to_pydict().items()} for row in out]
+    assert first == [{"k": 7, "_all_n": n, "_all_label": label} for n, label in ((None, None), (1, "a"), (3, "a"))]
+    assert from_bytes(held[-1][0]).sort_by("k").to_pydict() == {"k": [*range(keys)], "_all_n": [8] * keys, "_all_label": ["a"] * keys}
+    assert len(calls) < keys
+
+
 def test_totals_of_a_stopped_job_lead_the_records(spark, scratch):
     spark.createDataFrame([("a", 1, 7), ("c", 1, 9), ("a", 1, 8)], "k string, n long, at long").write.parquet(f"{scratch}/in")
     earlier = spark.createDataFrame([("a", 10), ("b", 20)], "k string, n long")
